@@ -83,3 +83,25 @@ SELECT kind, polarity, magnitude, lemma, count(*) AS n_rows FROM lexicon_entries
 WHERE lemma IS NULL OR lemma NOT IN (SELECT lemma FROM lemma_forms WHERE lemma IS NOT NULL)
 GROUP BY kind, polarity, magnitude, lemma
 """
+
+NEAR_DUPLICATE_POSTS_SQL = f"""
+WITH rows_t AS (
+    SELECT replace(replace(replace(replace(replace(coalesce(retweeted_status.full_text, full_text), chr(13), ' '), chr(10), ' '), chr(9), ' '), chr(92), ' '), chr(34), '') AS text
+    FROM post_archive
+),
+texts AS (SELECT DISTINCT text FROM rows_t WHERE text IS NOT NULL),
+stops AS (SELECT DISTINCT term FROM stop_terms WHERE term IS NOT NULL),
+m AS (
+    SELECT DISTINCT x.text, t.token FROM texts x, unnest({tokens_expr('x.text')}) AS t(token)
+    WHERE t.token NOT IN (SELECT term FROM stops)
+),
+sz AS (SELECT text, count(*) AS n FROM m GROUP BY text HAVING count(*) >= 5),
+mk AS (SELECT m.text, m.token, sz.n FROM m JOIN sz USING (text)),
+inter AS (
+    SELECT a.text AS text_a, b.text AS text_b, a.n AS n_a, b.n AS n_b, count(*) AS common
+    FROM mk a JOIN mk b ON a.token = b.token AND a.text < b.text
+    GROUP BY 1, 2, 3, 4
+)
+SELECT text_a, text_b, common::DOUBLE / (n_a + n_b - common) AS jaccard
+FROM inter WHERE common * 5 >= (n_a + n_b - common) * 4
+"""
