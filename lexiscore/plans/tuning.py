@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiscore.functions.labels import CLASSES, NEGATIVE, NEGATIVE_BELOW, NEUTRAL, POSITIVE, POSITIVE_ABOVE, classify_score
+from lexiscore.functions.text import sanitize_text, text_tokens
+from lexiscore.operators import dictionary, posts
 from lexiscore.plans.scoring import compare_archive
+from lexiscore.session import checked_broadcast, ensure_checkpoint_dir
 from lexiscore.sources.tables import Tables
 
 # Threshold candidates: lo = LO_START + i * STEP for i in 0..N_STEPS and
@@ -94,3 +97,96 @@ def tune_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn the two class thresholds that best reproduce the gold labels of the scored archive."""
     comparison = compare_archive(Tables(spark, tables_dir))
     return best_thresholds(comparison.where(F.col("gold").isin(*CLASSES)).select("score", "gold"))
+
+
+def lemma_weights(lexicon: DataFrame) -> DataFrame:
+    """``lemma`` and its scoring ``weight``: the strongest of its entries (as the scoring picks it)."""
+    entries = dictionary.weighted_entries(lexicon)
+    best = entries.groupBy("lemma").agg(F.min(F.struct((-F.abs("weight")).alias("k"), F.col("weight").alias("w"))).alias("b"))
+    return best.select("lemma", F.col("b.w").alias("weight"))
+
+
+def class_targets(negative_below: float = NEGATIVE_BELOW, positive_above: float = POSITIVE_ABOVE) -> dict[str, float]:
+    """Target score per class: the middle of the neutral band, and as far beyond each threshold."""
+    margin = (positive_above - negative_below) / 3.0
+    return {
+        NEGATIVE: negative_below - margin,
+        NEUTRAL: (negative_below + positive_above) / 2.0,
+        POSITIVE: positive_above + margin,
+    }
+
+
+def gold_texts(t: Tables) -> DataFrame:
+    """Distinct texts with a valid gold class: archive texts with a label, and the labelled export."""
+    archive_texts = posts.resolve_reposts(t.archive).where(F.col("text").isNotNull()).select("text").distinct()
+    from_labels = archive_texts.join(t.labels.where(F.col("gold").isin(*CLASSES)), "text").select("text", "gold")
+    from_export = t.labelled.where(F.col("tweet_text").isNotNull() & F.col("sentiment").isin(*CLASSES)).select(
+        sanitize_text("tweet_text").alias("text"), F.col("sentiment").alias("gold")
+    )
+    return from_labels.unionByName(from_export).groupBy("text").agg(F.min("gold").alias("gold"))
+
+
+def fit_lemma_weights(
+    texts: DataFrame,
+    token_lemmas: DataFrame,
+    start: DataFrame,
+    iterations: int = 15,
+    step: float = 0.8,
+    ridge: float = 0.1,
+) -> DataFrame:
+    """Per-lemma weights fitted so that text scores approach their class targets.
+
+    ``texts`` has ``text`` and ``target``; ``token_lemmas`` maps each
+    scorable token to its lemma; ``start`` holds each lemma's current
+    ``weight``.  Each round spreads every text's residual (target minus
+    score) evenly over its scored tokens, moves each lemma by ``step`` times
+    its mean share, and pulls it back towards its current weight by
+    ``ridge``.  The (text, lemma) pairs are checkpointed once, partitioned by
+    text, so the per-text sums of every round need no shuffle; the weight
+    table is checkpointed each round to keep the plan short.
+    """
+    ensure_checkpoint_dir(texts.sparkSession)
+    tid = F.struct(F.xxhash64("text").alias("h1"), F.hash("text").alias("h2"))
+    keyed = texts.select(tid.alias("tid"), "target")
+    tokens = texts.select(tid.alias("tid"), F.explode(F.array_distinct(text_tokens(F.col("text")))).alias("token"))
+    pairs = tokens.join(checked_broadcast(token_lemmas), "token").select("tid", "lemma").repartition("tid").checkpoint()
+    counts = pairs.groupBy("tid").agg(F.count(F.lit(1)).alias("k"))
+    per_text = keyed.join(counts, "tid").checkpoint()
+    support = pairs.groupBy("lemma").agg(F.count_distinct("tid").alias("n_texts"))
+    weights = start.join(support, "lemma").select("lemma", F.col("weight").alias("old_weight"), F.col("weight").alias("w"), "n_texts")
+    weights = weights.checkpoint()
+    for _ in range(iterations):
+        scores = pairs.join(checked_broadcast(weights.select("lemma", "w")), "lemma").groupBy("tid").agg(F.sum("w").alias("s"))
+        share = per_text.join(scores, "tid", "left").select(
+            "tid", ((F.col("target") - F.coalesce("s", F.lit(0.0))) / F.col("k")).alias("share")
+        )
+        moves = pairs.join(share, "tid").groupBy("lemma").agg(F.avg("share").alias("g"))
+        weights = (
+            weights.join(moves, "lemma", "left")
+            .select(
+                "lemma",
+                "old_weight",
+                (F.col("w") + F.lit(step) * F.coalesce("g", F.lit(0.0)) - F.lit(step * ridge) * (F.col("w") - F.col("old_weight"))).alias("w"),
+                "n_texts",
+            )
+            .checkpoint()
+        )
+    return weights.select("lemma", "old_weight", F.col("w").alias("new_weight"), "n_texts")
+
+
+def learn_lexicon_weights(spark: SparkSession, tables_dir: str, iterations: int = 15) -> DataFrame:
+    """New per-lemma weights fitted on the gold-labelled texts of the archive and the labelled export.
+
+    One row per lemma that occurs in a labelled text: ``lemma``,
+    ``old_weight`` (today's), ``new_weight`` and ``n_texts`` (labelled texts
+    containing it).
+    """
+    t = Tables(spark, tables_dir)
+    targets = class_targets()
+    target = F.when(F.col("gold") == F.lit(NEGATIVE), F.lit(targets[NEGATIVE])).when(
+        F.col("gold") == F.lit(POSITIVE), F.lit(targets[POSITIVE])
+    ).otherwise(F.lit(targets[NEUTRAL]))
+    texts = gold_texts(t).select("text", target.alias("target"))
+    stops = t.stop_terms.select(F.col("term").alias("token"))
+    token_lemmas = dictionary.token_weights(t.lemmas, t.lexicon).join(F.broadcast(stops), "token", "left_anti").select("token", "lemma")
+    return fit_lemma_weights(texts, token_lemmas, lemma_weights(t.lexicon), iterations=iterations)
