@@ -61,8 +61,9 @@ def scoring_weights(lemmas: DataFrame, lexicon: DataFrame, stop_terms: DataFrame
     same as removing them from every post, and spares the post side a join.
     """
     stops = stop_terms.select(F.col("term").alias("token")).where(F.col("token").isNotNull())
-    weights = token_weights(lemmas, lexicon).join(F.broadcast(stops.distinct()), "token", "left_anti")
-    return checked_broadcast(weights.select("token", "weight"))
+    weights = token_weights(lemmas, lexicon).join(checked_broadcast(stops.distinct(), bound=stop_terms), "token", "left_anti")
+    # one row per distinct form or lemma: at most two per lemma-table row
+    return checked_broadcast(weights.select("token", "weight"), bound=lemmas, per_row=2)
 
 
 def token_lemma_candidates(tokens: DataFrame, lemmas: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def token_lemma_candidates(tokens: DataFrame, lemmas: DataFrame) -> DataFrame:
     by_lemma = lemmas.where(F.col("lemma").isNotNull()).select(
         F.col("lemma").alias("token"), "lemma", "form", F.lit("lemma").alias("via")
     )
-    matches = checked_broadcast(by_form.unionByName(by_lemma))
+    matches = checked_broadcast(by_form.unionByName(by_lemma), bound=lemmas, per_row=2)
     return tokens.join(matches, "token").select("token", "lemma", "form", "via")
 
 
@@ -92,7 +93,7 @@ def known_strings(lemmas: DataFrame) -> DataFrame:
 def unreachable_entries(lexicon: DataFrame, lemmas: DataFrame) -> DataFrame:
     """Lexicon rows whose lemma is null or no lemma of the lemma table, exactly."""
     known = lemmas.where(F.col("lemma").isNotNull()).select("lemma").distinct()
-    return lexicon.join(F.broadcast(known), "lemma", "left_anti").select(*lexicon.columns)
+    return lexicon.join(checked_broadcast(known, bound=lemmas), "lemma", "left_anti").select(*lexicon.columns)
 
 
 def conflicting_lemmas(lexicon: DataFrame) -> DataFrame:

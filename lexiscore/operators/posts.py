@@ -65,7 +65,8 @@ def clean_post_text(posts: DataFrame) -> DataFrame:
 
 def stop_list(stop_terms: DataFrame) -> DataFrame:
     """Distinct stop words as column ``token``, small enough to broadcast (checked)."""
-    return checked_broadcast(stop_terms.select(F.col("term").alias("token")).where(F.col("token").isNotNull()).distinct())
+    stops = stop_terms.select(F.col("term").alias("token")).where(F.col("token").isNotNull()).distinct()
+    return checked_broadcast(stops, bound=stop_terms)
 
 
 def token_occurrences(posts: DataFrame, stop_terms: DataFrame, key: str = "post_id", with_position: bool = False) -> DataFrame:

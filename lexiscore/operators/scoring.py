@@ -12,7 +12,7 @@ it), the final aggregation needs no further shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiscore.functions.labels import classify_score
@@ -42,28 +42,68 @@ def post_scores(posts: DataFrame, weights: DataFrame) -> DataFrame:
 def post_sentiment(posts: DataFrame, weights: DataFrame) -> DataFrame:
     """``post_id``, ``text``, ``score`` and ``sentiment`` of each distinct post that scores.
 
-    The text is part of the grouping key, which costs nothing (posts are
-    already partitioned by ``post_id``) and saves joining the scores back.
+    Scores are summed by ``post_id`` alone (so long texts are not hashed once
+    per token) and joined back to the posts; both sides are partitioned by
+    ``post_id`` already, so the join adds no shuffle.
     """
-    scores = score_by_key(posts.select("post_id", "text"), weights, keys=["post_id", "text"])
-    return scores.select("post_id", "text", "score", classify_score("score").alias("sentiment"))
+    scores = post_scores(posts, weights)
+    return posts.select("post_id", "text").join(scores, "post_id").select(
+        "post_id", "text", "score", classify_score("score").alias("sentiment")
+    )
 
 
 def scored_posts(posts: DataFrame, weights: DataFrame, *columns: str) -> DataFrame:
     """Every distinct post with ``columns``, its ``score`` and ``sentiment``; both null when unscored."""
-    keys = ["post_id", "text", *columns]
-    scores = score_by_key(posts.select(*keys), weights, keys=keys, keep_unscored=True)
-    return scores.withColumn("sentiment", classify_score("score"))
+    scores = post_scores(posts, weights)
+    return (
+        posts.select("post_id", "text", *columns)
+        .join(scores, "post_id", "left")
+        .withColumn("sentiment", classify_score("score"))
+    )
+
+
+def text_key() -> Column:
+    """A compact key of the ``text`` column: two independent hashes (96 bits)."""
+    return F.struct(F.xxhash64("text").alias("h1"), F.hash("text").alias("h2"))
+
+
+def keyed_texts(texts: DataFrame, text_col: str = "text") -> DataFrame:
+    """Distinct non-null texts with an exact compact key ``(_k, _i)``, partitioned by ``_k``.
+
+    Texts are grouped by a hash key, keeping the set of texts under each key
+    (one text, unless two texts collide), and ``_i`` numbers the texts in
+    that set.  The set is built map-side first, so a text repeated a million
+    times costs one entry per task, and later steps key on ``_k`` instead of
+    rehashing long texts.
+    """
+    return (
+        texts.select(F.col(text_col).alias("text"))
+        .where(F.col("text").isNotNull())
+        .select(text_key().alias("_k"), "text")
+        .groupBy("_k")
+        .agg(F.collect_set("text").alias("_ts"))
+        .select("_k", F.posexplode("_ts").alias("_i", "text"))
+    )
+
+
+def score_keyed_texts(keyed: DataFrame, weights: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` (from ``keyed_texts``, with any extra columns) whose text scores, with ``score``.
+
+    The join back is on ``_k`` only, which both sides are partitioned by, so
+    it needs no shuffle; ``_i`` then tells colliding texts apart.
+    """
+    scores = score_by_key(keyed.select("_k", "_i", "text"), weights, keys=["_k", "_i"]).select(
+        "_k", F.col("_i").alias("_si"), "score"
+    )
+    return keyed.join(scores, "_k").where(F.col("_si") == F.col("_i")).drop("_si")
 
 
 def score_texts(texts: DataFrame, weights: DataFrame) -> DataFrame:
     """``text``, ``score`` and ``sentiment`` of each distinct text that scores.
 
-    ``texts`` has a column ``text``; repeats and nulls are allowed.  Texts are
-    deduplicated first (one shuffle, with a map-side partial step so a viral
-    text costs one row per map task), then scored with the text itself as
-    the key, which the deduplication has already partitioned by.
+    ``texts`` has a column ``text``; repeats and nulls are allowed.  Texts
+    are deduplicated once (one shuffle, combined map-side, so a viral text
+    costs one row per task) and scored under their compact key.
     """
-    distinct = texts.select("text").where(F.col("text").isNotNull()).distinct()
-    scores = score_by_key(distinct, weights, keys="text")
-    return scores.select("text", "score", classify_score("score").alias("sentiment"))
+    scored = score_keyed_texts(keyed_texts(texts), weights)
+    return scored.select("text", "score", classify_score("score").alias("sentiment"))

@@ -98,7 +98,7 @@ def explain_post_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words of each post that scored, with the lemma and weight they scored through."""
     t = Tables(spark, tables_dir)
     pairs = posts.distinct_tokens(posts.distinct_posts(t.archive), t.stop_terms)
-    weights = checked_broadcast(dictionary.token_weights(t.lemmas, t.lexicon))
+    weights = checked_broadcast(dictionary.token_weights(t.lemmas, t.lexicon), bound=t.lemmas, per_row=2)
     return pairs.join(weights, "token").select("post_id", "token", "lemma", "weight")
 
 

@@ -156,7 +156,7 @@ def fit_lemma_weights(
     weights = start.join(support, "lemma").select("lemma", F.col("weight").alias("old_weight"), F.col("weight").alias("w"), "n_texts")
     weights = weights.checkpoint()
     for _ in range(iterations):
-        scores = pairs.join(checked_broadcast(weights.select("lemma", "w")), "lemma").groupBy("tid").agg(F.sum("w").alias("s"))
+        scores = pairs.join(checked_broadcast(weights.select("lemma", "w"), bound=start), "lemma").groupBy("tid").agg(F.sum("w").alias("s"))
         share = per_text.join(scores, "tid", "left").select(
             "tid", ((F.col("target") - F.coalesce("s", F.lit(0.0))) / F.col("k")).alias("share")
         )

@@ -15,14 +15,25 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def checked_broadcast(
+    df: DataFrame,
+    max_rows: int = BROADCAST_MAX_ROWS,
+    bound: DataFrame | None = None,
+    per_row: int = 1,
+) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unhinted.
 
     The bound is checked with a count that stops after ``max_rows + 1`` rows,
-    so a large side costs no more than reading that many rows.
+    so a large side costs no more than reading that many rows.  When ``df``
+    is derived from a raw table ``bound`` with at most ``per_row`` rows per
+    row of it (a weight table built from the lemma table, say), the raw
+    table is counted instead: a cheap scan, and no second evaluation of the
+    derived plan.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    source = df if bound is None else bound
+    limit = max_rows // per_row
+    n = source.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
 
 
 def shared_dir(spark: SparkSession) -> str:
