@@ -111,3 +111,37 @@ def conflicting_lemmas(lexicon: DataFrame) -> DataFrame:
         )
         .where((F.col("min_weight") < 0) & (F.col("max_weight") > 0))
     )
+
+
+# The unfused route: the same choice made token by token on the post side.
+# Scoring uses the fused weight table above; these steps stay available to
+# explain a score and to check that both routes agree.
+
+
+def match_forms(tokens: DataFrame, lemmas: DataFrame) -> DataFrame:
+    """Token rows joined to every lemma-table row whose form is the token (an ambiguous form gives several)."""
+    table = lemmas.where(F.col("form").isNotNull()).select("lemma", "form")
+    return tokens.join(checked_broadcast(table, bound=lemmas), tokens["token"] == table["form"])
+
+
+def match_lemmas(tokens: DataFrame, lemmas: DataFrame) -> DataFrame:
+    """Token rows joined to every lemma-table row whose lemma is the token (a word already in base form)."""
+    table = lemmas.where(F.col("lemma").isNotNull()).select("lemma", "form")
+    return tokens.join(checked_broadcast(table, bound=lemmas), tokens["token"] == table["lemma"])
+
+
+def union_candidates(by_form: DataFrame, by_lemma: DataFrame) -> DataFrame:
+    """Both kinds of lemma match, repeats kept."""
+    return by_form.unionByName(by_lemma)
+
+
+def match_lexicon(candidates: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Candidate rows joined to the scoring lexicon entries of their lemma, with the signed ``weight``."""
+    return candidates.join(checked_broadcast(weighted_entries(lexicon), bound=lexicon), "lemma")
+
+
+def one_entry_per_token(matches: DataFrame, keys: tuple[str, ...] = ("post_id", "token")) -> DataFrame:
+    """One entry per (post, token): the least by (lemma differs from token, lemma, -|weight|, weight)."""
+    order = F.struct((F.col("lemma") != F.col("token")), F.col("lemma"), -F.abs("weight"), F.col("weight"))
+    best = matches.groupBy(*keys).agg(F.min_by(F.struct("lemma", "weight"), order).alias("_b"))
+    return best.select(*keys, "_b.lemma", "_b.weight")

@@ -89,6 +89,11 @@ def distinct_tokens(posts: DataFrame, stop_terms: DataFrame, key: str = "post_id
     return exploded.join(stop_list(stop_terms), "token", "left_anti")
 
 
+def remove_stop_words(tokens: DataFrame, stop_terms: DataFrame) -> DataFrame:
+    """Token rows without those exactly equal to a stop word (a broadcast anti-join)."""
+    return tokens.join(stop_list(stop_terms), "token", "left_anti")
+
+
 def post_tokens(posts: DataFrame, stop_terms: DataFrame) -> DataFrame:
     """``post_id`` and its ``tokens``: cleaned words in text order, repeats kept, stop words removed.
 

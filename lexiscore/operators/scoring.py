@@ -34,6 +34,16 @@ def score_by_key(df: DataFrame, weights: DataFrame, keys: list[str] | str = "pos
     return matched.groupBy(*keys).agg(F.sum("weight").alias("score"))
 
 
+def sum_scores(weights_per_token: DataFrame, key: str = "post_id") -> DataFrame:
+    """Sum of signed weights by ``key``: one score per post, with no length normalisation."""
+    return weights_per_token.groupBy(key).agg(F.sum("weight").alias("score"))
+
+
+def attach_text(posts: DataFrame, scores: DataFrame, key: str = "post_id") -> DataFrame:
+    """Scores joined back to their posts' text; posts without a score drop out, and the key is dropped."""
+    return posts.join(scores, key).select("text", "score")
+
+
 def post_scores(posts: DataFrame, weights: DataFrame) -> DataFrame:
     """``post_id`` and ``score`` of each distinct post that scores."""
     return score_by_key(posts.select("post_id", "text"), weights)

@@ -112,6 +112,11 @@ def compare_archive(t: Tables, labels: DataFrame | None = None) -> DataFrame:
     return evaluation.attach_gold(score_archive(t), t.labels if labels is None else labels)
 
 
+def score_post_texts(texts: DataFrame, lemmas: DataFrame, lexicon: DataFrame, stop_terms: DataFrame) -> DataFrame:
+    """Score a DataFrame of post texts (column ``text``) with the given dictionaries: one row per distinct scored text."""
+    return scoring.score_texts(texts, dictionary.scoring_weights(lemmas, lexicon, stop_terms))
+
+
 def is_test_flag(flag: str | None) -> bool:
     """The scoring job's test flag: only a case-insensitive 'true' selects test mode."""
     return flag is not None and flag.lower() == "true"

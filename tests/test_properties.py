@@ -68,13 +68,12 @@ def test_fused_and_unfused_routes_agree(spark, dictionaries):
     texts = [t for _, t, _, _ in golden.POSTS]
     posts_df = spark.createDataFrame(list(enumerate(texts)), "post_id long, text string")
     fused = {r["post_id"]: r["score"] for r in scoring.post_scores(posts_df, dictionary.scoring_weights(lemmas, lexicon, stops)).collect()}
-    pairs = posts.distinct_tokens(posts_df, stops)
-    candidates = dictionary.token_lemma_candidates(pairs.select("token").distinct(), lemmas)
-    entries = dictionary.weighted_entries(lexicon)
-    matches = pairs.join(candidates, "token").join(entries, "lemma")
-    order = F.struct((F.col("lemma") != F.col("token")), F.col("lemma"), -F.abs("weight"), F.col("weight"))
-    chosen = matches.groupBy("post_id", "token").agg(F.min_by("weight", order).alias("weight"))
-    unfused = {r["post_id"]: r["score"] for r in chosen.groupBy("post_id").agg(F.sum("weight").alias("score")).collect()}
+    tokens = posts.remove_stop_words(
+        posts_df.select("post_id", F.explode(posts.text_tokens(F.col("text"))).alias("token")), stops
+    )
+    candidates = dictionary.union_candidates(dictionary.match_forms(tokens, lemmas), dictionary.match_lemmas(tokens, lemmas))
+    chosen = dictionary.one_entry_per_token(dictionary.match_lexicon(candidates, lexicon))
+    unfused = {r["post_id"]: r["score"] for r in scoring.sum_scores(chosen).collect()}
     assert fused == unfused
 
 
