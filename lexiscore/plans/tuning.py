@@ -45,7 +45,8 @@ def _agreement_by_index(rows: DataFrame, index: Column, counts: dict[str, Column
 def best_thresholds(training: DataFrame) -> DataFrame:
     """The (lo, hi) pair that reproduces most gold labels, tie-broken towards the fixed thresholds.
 
-    ``training`` has ``score`` and ``gold`` (a valid class).  Agreement is
+    ``training`` has ``score``, ``gold`` (a valid class) and ``n``, the
+    number of rows with that score and label.  Agreement is
     NEG rows below lo, plus POS rows above hi, plus NEU rows between: the sum
     of a function of lo and a function of hi, so each is maximised on its
     own, with the tie-breaks applied per side.  One row (none without data):
@@ -53,7 +54,7 @@ def best_thresholds(training: DataFrame) -> DataFrame:
     """
     s = F.col("score").cast("double")
     is_neg, is_neu, is_pos = (F.col("gold") == F.lit(c) for c in (NEGATIVE, NEUTRAL, POSITIVE))
-    one = F.lit(1).cast("long")
+    one = F.col("n").cast("long")
     zero = F.lit(0).cast("long")
     # A row is below lo_i from index a(s) on; it is at or below hi_j from index b(s) on.
     a = F.floor((s - F.lit(LO_START)) / F.lit(STEP)) + 1
@@ -79,9 +80,9 @@ def best_thresholds(training: DataFrame) -> DataFrame:
     lo = best_lo.select(F.struct("lo", "f")).scalar()
     hi = best_hi.select(F.struct("hi", "g")).scalar()
     totals = training.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(is_pos).cast("long").alias("n_pos"),
-        F.count_if(classify_score(s) == F.col("gold")).cast("long").alias("n_base"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_rows"),
+        F.coalesce(F.sum(F.when(is_pos, F.col("n"))), F.lit(0)).cast("long").alias("n_pos"),
+        F.coalesce(F.sum(F.when(classify_score(s) == F.col("gold"), F.col("n"))), F.lit(0)).cast("long").alias("n_base"),
     ).where(F.col("n_rows") > 0)
     agree = lo["f"] + hi["g"] + F.col("n_pos")
     return totals.select(
@@ -94,9 +95,21 @@ def best_thresholds(training: DataFrame) -> DataFrame:
 
 
 def tune_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Learn the two class thresholds that best reproduce the gold labels of the scored archive."""
+    """Learn the two class thresholds that best reproduce the gold labels of the scored archive.
+
+    The labelled scores are first reduced to counts per (score, gold) and
+    checkpointed: the search reads that small table several times, and the
+    scoring plan behind it runs once.
+    """
+    ensure_checkpoint_dir(spark)
     comparison = compare_archive(Tables(spark, tables_dir))
-    return best_thresholds(comparison.where(F.col("gold").isin(*CLASSES)).select("score", "gold"))
+    counts = (
+        comparison.where(F.col("gold").isin(*CLASSES))
+        .groupBy("score", "gold")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()
+    )
+    return best_thresholds(counts)
 
 
 def lemma_weights(lexicon: DataFrame) -> DataFrame:
