@@ -96,18 +96,37 @@ def keyed_texts(texts: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
-def score_keyed_texts(keyed: DataFrame, weights: DataFrame) -> DataFrame:
-    """The rows of ``keyed`` (from ``keyed_texts``, with any extra columns) whose text scores, with ``score``.
+def score_keyed_texts(keyed: DataFrame, weights: DataFrame, keep_unscored: bool = False) -> DataFrame:
+    """The rows of ``keyed`` (from ``keyed_texts`` or ``keyed_rows``) with the ``score`` of their text.
 
-    The join back is on ``_k`` only, which both sides are partitioned by, so
-    it needs no shuffle; ``_i`` then tells colliding texts apart.
+    Only the compact key and the text reach the token explode.  The scores
+    are joined back on ``_k`` alone, which both sides are partitioned by, so
+    the join needs no shuffle; ``_i`` then tells colliding texts apart.  With
+    ``keep_unscored`` every row is kept and an unscored one has a null score.
     """
-    scores = score_by_key(keyed.select("_k", "_i", "text"), weights, keys=["_k", "_i"]).select(
+    scores = score_by_key(keyed.select("_k", "_i", "text"), weights, keys=["_k", "_i"], keep_unscored=keep_unscored).select(
         "_k", F.col("_i").alias("_si"), "score"
     )
     return keyed.join(scores, "_k").where(F.col("_si") == F.col("_i")).drop("_si")
 
 
+def keyed_rows(rows: DataFrame) -> DataFrame:
+    """``rows`` (few rows per distinct ``text``, e.g. one) with an exact compact key ``(_k, _i)``.
+
+    The rows are grouped by a hash of their text and numbered within the
+    group, so they become partitioned by ``_k``; use it on tables that are
+    already deduplicated by text, since a group holds every row of its text.
+    """
+    cols = rows.columns
+    grouped = rows.select(text_key().alias("_k"), F.struct(*cols).alias("_r")).groupBy("_k").agg(F.collect_list("_r").alias("_rs"))
+    return grouped.select("_k", F.posexplode("_rs").alias("_i", "_r")).select("_k", "_i", *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
+def score_text_rows(rows: DataFrame, weights: DataFrame, keep_unscored: bool = False) -> DataFrame:
+    """Each row of a table deduplicated by ``text`` (with any other columns), with the ``score`` of its text."""
+    return score_keyed_texts(keyed_rows(rows), weights, keep_unscored).drop("_k", "_i")
+
+
 def score_texts(texts: DataFrame, weights: DataFrame) -> DataFrame:
     """``text``, ``score`` and ``sentiment`` of each distinct text that scores.
 

@@ -275,9 +275,11 @@ def repost_amplification(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("created_at").alias("last_repost_at"),
         F.min("retweeted_status.full_text").alias("_raw"),
     ).withColumn("text", sanitize_text("_raw"))
-    keys = ["original_post_id", "n_reposts", "n_authors", "first_repost_at", "last_repost_at", "text"]
-    scored = scoring.score_by_key(per_original.select(*keys), weights_of(t), keys=keys, keep_unscored=True)
-    return scored.select(*keys[:5], "score", classify_score("score").alias("sentiment"))
+    scored = scoring.score_texts(per_original.select("text"), weights_of(t)).select("text", "score")
+    return per_original.join(scored, "text", "left").select(
+        "original_post_id", "n_reposts", "n_authors", "first_repost_at", "last_repost_at", "score",
+        classify_score("score").alias("sentiment"),
+    )
 
 
 def approx_distinct_texts_daily(spark: SparkSession, tables_dir: str, rsd: float = 0.01, exact_below: int = 1_500) -> DataFrame:

@@ -141,15 +141,15 @@ def history_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct stored text rescored with today's dictionaries, and how many stored rows disagree.
 
     The history is counted by (text, stored class), then by text with the
-    (few) class counts kept as an array; the rescoring then runs on rows
-    already partitioned by text.
+    (few) class counts kept as an array; each distinct text is then scored
+    under a compact key, so long texts are not rehashed once per token.
     """
     t = Tables(spark, tables_dir)
     by_class = t.history.groupBy("text", "sentiment").agg(F.count(F.lit(1)).alias("n"))
     per_text = by_class.groupBy("text").agg(
         F.sum("n").alias("n_rows"), F.collect_list(F.struct("sentiment", "n")).alias("classes")
     )
-    scores = scoring.score_by_key(per_text.select("text", "n_rows", "classes"), weights_of(t), keys=["text", "n_rows", "classes"], keep_unscored=True)
+    scores = scoring.score_text_rows(per_text, weights_of(t), keep_unscored=True)
     new_sentiment = classify_score("score")
     changed = F.aggregate(
         F.filter("classes", lambda c: ~c["sentiment"].eqNullSafe(new_sentiment)),
