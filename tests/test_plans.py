@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from lexiscore.plans import archive, history, scoring, search, vocabulary
@@ -18,7 +21,10 @@ HOT = [
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("query", HOT, ids=[q.__name__ for q in HOT])
@@ -36,8 +42,7 @@ def test_weights_are_broadcast_and_posts_shuffled_once(spark, sf_small):
 
 
 def test_archive_scan_reads_only_needed_columns(spark, sf_small):
-    df = scoring.post_scores(spark, sf_small)
-    text = df._jdf.queryExecution().executedPlan().toString()
+    text = _plan(scoring.post_scores(spark, sf_small))
     archive_scans = [line for line in text.splitlines() if "post_archive.parquet" in line]
     assert archive_scans
     for line in archive_scans:
