@@ -183,3 +183,33 @@ def run_evaluation_job(spark: SparkSession, comparison_path: str, partitions: in
 def one_gold_per_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One gold label per exact text of the label file."""
     return evaluation.one_gold_per_text(Tables(spark, tables_dir).labels)
+
+
+def lemma_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which lemmas drive the scores: per lemma, the posts and words it scored and its total pull.
+
+    One row per lemma through which at least one word of a post scored:
+    ``n_posts`` (distinct posts), ``n_units`` (distinct post-word pairs),
+    ``weight`` (the lemma's signed weight), ``total_weight`` (summed over the
+    pairs) and ``share_of_scored_posts`` (percent of all scored posts).
+    """
+    t = Tables(spark, tables_dir)
+    pairs = posts.distinct_tokens(posts.distinct_posts(t.archive), t.stop_terms)
+    weights = checked_broadcast(dictionary.token_weights(t.lemmas, t.lexicon), bound=t.lemmas, per_row=2)
+    units = pairs.join(weights, "token")
+    n_scored = units.agg(F.count_distinct("post_id")).scalar()
+    per_lemma = units.groupBy("lemma").agg(
+        F.count_distinct("post_id").alias("n_posts"),
+        F.count(F.lit(1)).alias("n_units"),
+        F.min("weight").alias("weight"),
+        F.sum("weight").alias("total_weight"),
+    )
+    return per_lemma.withColumn("share_of_scored_posts", F.lit(100.0) * F.col("n_posts") / n_scored)
+
+
+def score_distribution(spark: SparkSession, tables_dir: str, width: float = 0.25) -> DataFrame:
+    """Histogram of post scores: posts per class and score bucket ``[bucket_start, bucket_start + width)``."""
+    t = Tables(spark, tables_dir)
+    p = scoring.post_sentiment(posts.distinct_posts(t.archive), weights_of(t))
+    start = F.floor(F.col("score") / F.lit(width)) * F.lit(width)
+    return p.groupBy(start.alias("bucket_start"), "sentiment").agg(F.count(F.lit(1)).alias("n_posts"))

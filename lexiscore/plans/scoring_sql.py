@@ -167,3 +167,14 @@ ONE_GOLD_PER_TEXT_SQL = """
 SELECT text, min(gold) AS gold, count(*) AS n_rows, count(DISTINCT gold) AS n_labels
 FROM post_labels GROUP BY text
 """
+
+LEMMA_IMPACT_SQL = _with(POSTS_CTE, WEIGHTS_CTE) + """,
+u AS (SELECT p.post_id, p.token, w.lemma, w.weight FROM pairs p JOIN tw w USING (token))
+SELECT lemma, count(DISTINCT post_id) AS n_posts, count(*) AS n_units, min(weight) AS weight, sum(weight) AS total_weight,
+       100.0::DOUBLE * count(DISTINCT post_id) / (SELECT count(DISTINCT post_id) FROM u) AS share_of_scored_posts
+FROM u GROUP BY lemma
+"""
+
+SCORE_DISTRIBUTION_SQL = _SCORING + """
+SELECT floor(score / 0.25) * 0.25 AS bucket_start, sentiment, count(*) AS n_posts FROM psent GROUP BY 1, 2
+"""
