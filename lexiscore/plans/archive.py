@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lexiscore.functions.labels import NEGATIVE, NEUTRAL, POSITIVE, classify_score, utc_date
 from lexiscore.functions.text import WHITESPACE_CLASS, sanitize_text
@@ -102,20 +103,34 @@ def quarantine_reasons(archive: DataFrame) -> DataFrame:
     return judged.select(*cols).unionByName(failed.select(*cols))
 
 
-def run_quarantine(spark: SparkSession, tables_dir: str, clean_path: str, quarantine_path: str) -> None:
-    """Write accepted rows to the clean table and the others, with their reason, to the quarantine table."""
+def run_quarantine(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[str, str]:
+    """Write accepted rows to the clean table and the others, with their reason, to the quarantine table.
+
+    Both tables come from one pass: the rows are written once, partitioned
+    by outcome, so ``<out_dir>/outcome=clean`` and
+    ``<out_dir>/outcome=quarantine`` are the two tables.  Returns their paths.
+    """
     judged = quarantine_reasons(Tables(spark, tables_dir).archive)
-    judged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    judged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    judged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    return f"{out_dir}/outcome=clean", f"{out_dir}/outcome=quarantine"
+
+
+QUARANTINE_SCHEMA = T.StructType(
+    [*ARCHIVE_SCHEMA.fields, T.StructField("reason", T.StringType()), T.StructField("outcome", T.StringType())]
+)
 
 
 def quarantine_archive_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quarantine job's decisions, read back from the clean and quarantine tables it writes."""
-    base = scratch_path(spark, "quarantine")
-    run_quarantine(spark, tables_dir, f"{base}/clean", f"{base}/quarantine")
-    cols = ["post_id", "collected_at", "channel", "reason"]
-    clean = spark.read.parquet(f"{base}/clean").select(*cols[:3], F.lit(None).cast("string").alias("reason"))
-    return clean.unionByName(spark.read.parquet(f"{base}/quarantine").select(*cols))
+    """The quarantine job's decisions, read back from the clean and quarantine tables it writes.
+
+    Both tables are read through their common folder with a declared
+    schema, so an empty quarantine (no folder written) reads as no rows.
+    """
+    out = scratch_path(spark, "quarantine")
+    run_quarantine(spark, tables_dir, out)
+    tables = spark.read.schema(QUARANTINE_SCHEMA).parquet(out)
+    return tables.where(F.col("outcome").isin("clean", "quarantine")).select("post_id", "collected_at", "channel", "reason")
 
 
 def duplicate_collection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
