@@ -43,6 +43,7 @@ def score(spark: SparkSession, a: argparse.Namespace) -> str:
     lemmas = _table_or(spark, a.lemmas, LEMMA_SCHEMA, files.read_lemmas)
     lexicon = _table_or(spark, a.lexicon, LEXICON_SCHEMA, files.read_lexicon)
     stops = _table_or(spark, a.stop_words, STOP_SCHEMA, files.read_stop_terms)
+    print(f"dictionary check: {scoring.dictionary_report(lemmas, lexicon)}")
     scored = scoring.score_post_texts(_post_texts(spark, a.posts, a.partitions), lemmas, lexicon, stops)
     day = dt.date.fromisoformat(a.run_date) if a.run_date else dt.date.today()
     if scoring.is_test_flag(a.test):

@@ -92,3 +92,13 @@ def search_words(c: Column | str) -> Column:
 def query_words(c: Column | str) -> Column:
     """Distinct lower-cased whitespace-separated words of a search query."""
     return F.array_distinct(F.regexp_extract_all(F.lower(_col(c)), F.lit(TOKEN_PATTERN), 0))
+
+
+def matchable(c: Column) -> Column:
+    """True when a dictionary string survives post cleaning as exactly one token equal to itself.
+
+    Upper case, padding, inner spaces, digits, '-' or punctuation make a
+    string unmatchable: no cleaned word of a post can ever equal it.
+    """
+    toks = text_tokens(c)
+    return F.coalesce(c.isNotNull() & (F.size(toks) == 1) & (toks[0] == c), F.lit(False))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiscore.functions.labels import (
-    EQUAL,
     MISSING_LABEL,
     agreement_flag,
     bucket_label,
@@ -135,17 +134,3 @@ def evaluate(comparison: DataFrame, keys: tuple[str, ...] = (), predicted: str =
 def missing_as_none(comparison: DataFrame, gold: str = "gold") -> DataFrame:
     """Write-side view of a comparison: a missing gold label becomes the string 'None'."""
     return comparison.withColumn(gold, F.coalesce(F.col(gold), F.lit(MISSING_LABEL)))
-
-
-__all__ = [
-    "EQUAL",
-    "accuracy",
-    "agreement_flags",
-    "attach_gold",
-    "class_counts",
-    "evaluate",
-    "gold_conflicts",
-    "label_pairs",
-    "missing_as_none",
-    "one_gold_per_text",
-]

@@ -8,15 +8,19 @@ are the batch jobs that also write their dated output folders.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexiscore.functions.text import matchable
 from lexiscore.operators import dictionary, evaluation, posts, scoring
 from lexiscore.session import checked_broadcast, scratch_path
 from lexiscore.sources import files, sinks
 from lexiscore.sources.tables import Tables
 
+LOG = logging.getLogger("lexiscore")
+
 
 def weights_of(t: Tables) -> DataFrame:
     """The broadcast ``token -> weight`` table of the tables' dictionaries, stop words removed."""
@@ -117,6 +121,25 @@ def score_post_texts(texts: DataFrame, lemmas: DataFrame, lexicon: DataFrame, st
     return scoring.score_texts(texts, dictionary.scoring_weights(lemmas, lexicon, stop_terms))
 
 
+def dictionary_report(lemmas: DataFrame, lexicon: DataFrame) -> dict[str, int]:
+    """Counts of dictionary rows that can never take part in scoring, for a check before scoring.
+
+    ``unmatchable_lemma_rows``: lemma-table rows whose form or lemma cannot
+    survive post cleaning as one word (upper case, padding, inner spaces,
+    digits, punctuation); ``null_magnitude_entries``: lexicon rows without a
+    magnitude (dropped from scoring); ``unreachable_entries``: lexicon rows
+    whose lemma is not in the lemma table.  One small aggregate per table.
+    """
+    lemma_counts = lemmas.agg(F.count_if(~matchable(F.col("form")) | ~matchable(F.col("lemma"))).alias("bad")).first()
+    lexicon_counts = lexicon.agg(F.count_if(F.col("magnitude").isNull()).alias("null_magnitude")).first()
+    unreachable = dictionary.unreachable_entries(lexicon, lemmas).count()
+    return {
+        "unmatchable_lemma_rows": int(lemma_counts["bad"]),
+        "null_magnitude_entries": int(lexicon_counts["null_magnitude"]),
+        "unreachable_entries": int(unreachable),
+    }
+
+
 def is_test_flag(flag: str | None) -> bool:
     """The scoring job's test flag: only a case-insensitive 'true' selects test mode."""
     return flag is not None and flag.lower() == "true"
@@ -142,6 +165,7 @@ def run_scoring_job(
     if partitions:
         spark.conf.set("spark.sql.shuffle.partitions", str(int(partitions)))
     t = Tables(spark, tables_dir)
+    LOG.info("dictionary check before scoring: %s", dictionary_report(t.lemmas, t.lexicon))
     day = run_date or dt.date.today()
     if is_test_flag(test_flag):
         if not labels_path:
