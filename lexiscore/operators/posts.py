@@ -33,24 +33,23 @@ def with_post_text(archive: DataFrame) -> DataFrame:
     return archive.withColumn("text", post_text())
 
 
-def distinct_posts(archive: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``post_id`` with a non-null post text, with ``text`` and the given columns.
+def distinct_posts(archive: DataFrame, *columns: str, with_null_text: bool = False) -> DataFrame:
+    """One row per ``post_id`` with ``text`` and the given columns; by default only posts with text.
 
     Copies of a post normally agree on everything but ``collected_at`` and
-    ``channel``; where they do not, the first-collected copy (least
-    ``collected_at``, then ``channel``, then text) stands for the post, so
-    the choice is deterministic and survives recomputation.  The output is
-    hash-partitioned by ``post_id``, which later per-post aggregations reuse.
+    ``channel``; where they do not, the first-collected copy with a text
+    (least ``collected_at``, then ``channel``, then text) stands for the
+    post, so the choice is deterministic and survives recomputation.  With
+    ``with_null_text`` posts whose every copy lacks a text are kept too, with
+    a null ``text``.  The output is hash-partitioned by ``post_id``, which
+    later per-post aggregations reuse.
     """
     value = F.struct(F.col("text"), *[F.col(c) for c in columns])
-    order = F.struct("collected_at", "channel", "text")
-    return (
-        archive.select("post_id", "collected_at", "channel", post_text().alias("text"), *columns)
-        .where(F.col("text").isNotNull())
-        .groupBy("post_id")
-        .agg(F.min_by(value, order).alias("_p"))
-        .select("post_id", "_p.*")
-    )
+    order = F.struct(F.col("text").isNull(), "collected_at", "channel", "text")
+    rows = archive.select("post_id", "collected_at", "channel", post_text().alias("text"), *columns)
+    if not with_null_text:
+        rows = rows.where(F.col("text").isNotNull())
+    return rows.groupBy("post_id").agg(F.min_by(value, order).alias("_p")).select("post_id", "_p.*")
 
 
 def distinct_post_texts(texts: DataFrame, text_col: str = "text") -> DataFrame:

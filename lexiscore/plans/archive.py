@@ -209,8 +209,8 @@ def _class_counts() -> list[Column]:
 
 
 def author_profiles(t: Tables) -> DataFrame:
-    """Per author: posts, reposts, scored posts, posts per class and mean score."""
-    p = post_sentiment_of(t, "author_id", "retweeted_status").withColumn(
+    """Per author: posts (with or without text), reposts, scored posts, posts per class and mean score."""
+    p = post_sentiment_of(t, "author_id", "retweeted_status", with_null_text=True).withColumn(
         "is_repost", F.col("retweeted_status").isNotNull()
     )
     return p.groupBy("author_id").agg(
@@ -266,8 +266,8 @@ def split_micros(utc_time: str) -> int:
 
 
 def hashtag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per hashtag (case ignored): posts carrying it, scored posts, positive and negative ones, mean score."""
-    p = post_sentiment_of(Tables(spark, tables_dir), "hashtags")
+    """Per hashtag (case ignored): posts carrying it (with or without text), scored, positive and negative ones, mean score."""
+    p = post_sentiment_of(Tables(spark, tables_dir), "hashtags", with_null_text=True)
     tags = F.array_distinct(F.filter(F.transform("hashtags", lambda h: F.lower(h)), lambda h: h.isNotNull() & (h != F.lit(""))))
     tagged = p.select(F.explode(tags).alias("tag"), "score", "sentiment")
     return tagged.groupBy("tag").agg(

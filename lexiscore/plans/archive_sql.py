@@ -11,18 +11,25 @@ _DELAY_US = "(epoch_us(collected_at) - epoch_us(created_at))"
 _POST_SCORES = _with(POSTS_CTE, WEIGHTS_CTE) + """,
 sw AS (SELECT * FROM tw WHERE token NOT IN (SELECT term FROM stops)),
 ps AS (SELECT p.post_id, sum(w.weight) AS score FROM pairs p JOIN sw w USING (token) GROUP BY p.post_id),
-meta AS (
+meta_all AS (
     SELECT post_id,
-           first(created_at ORDER BY collected_at, channel, text) AS created_at,
-           first(author_id ORDER BY collected_at, channel, text) AS author_id,
-           first(retweeted_status ORDER BY collected_at, channel, text) AS retweeted_status,
-           first(hashtags ORDER BY collected_at, channel, text) AS hashtags
-    FROM (SELECT *, """ + POST_TEXT_EXPR + """ AS text FROM post_archive) WHERE text IS NOT NULL GROUP BY post_id
+           bool_or(text IS NOT NULL) AS has_text,
+           first(created_at ORDER BY text IS NULL, collected_at, channel, text) AS created_at,
+           first(author_id ORDER BY text IS NULL, collected_at, channel, text) AS author_id,
+           first(retweeted_status ORDER BY text IS NULL, collected_at, channel, text) AS retweeted_status,
+           first(hashtags ORDER BY text IS NULL, collected_at, channel, text) AS hashtags
+    FROM (SELECT *, """ + POST_TEXT_EXPR + """ AS text FROM post_archive) GROUP BY post_id
 ),
+meta AS (SELECT * FROM meta_all WHERE has_text),
 sp AS (
     SELECT m.*, ps.score,
            CASE WHEN ps.score IS NULL THEN NULL WHEN ps.score < -0.35 THEN 'NEGATIVE' WHEN ps.score > 1.75 THEN 'POSITIVE' ELSE 'NEUTRAL' END AS sentiment
     FROM meta m LEFT JOIN ps USING (post_id)
+),
+sp_all AS (
+    SELECT m.*, ps.score,
+           CASE WHEN ps.score IS NULL THEN NULL WHEN ps.score < -0.35 THEN 'NEGATIVE' WHEN ps.score > 1.75 THEN 'POSITIVE' ELSE 'NEUTRAL' END AS sentiment
+    FROM meta_all m LEFT JOIN ps USING (post_id)
 )
 """
 
@@ -91,7 +98,7 @@ prof AS (
            count(*) FILTER (WHERE sentiment = 'NEUTRAL') AS n_neutral,
            count(*) FILTER (WHERE sentiment = 'NEGATIVE') AS n_negative,
            avg(score) AS mean_score
-    FROM sp GROUP BY author_id
+    FROM sp_all GROUP BY author_id
 )
 """
 
@@ -114,7 +121,7 @@ SELECT *, mean_after - mean_before AS shift FROM g WHERE n_before >= 3 AND n_aft
 """
 
 HASHTAG_SENTIMENT_SQL = _POST_SCORES + """,
-t AS (SELECT DISTINCT post_id, lower(h) AS tag, score, sentiment FROM sp, unnest(hashtags) AS u(h) WHERE h IS NOT NULL AND h <> '')
+t AS (SELECT DISTINCT post_id, lower(h) AS tag, score, sentiment FROM sp_all, unnest(hashtags) AS u(h) WHERE h IS NOT NULL AND h <> '')
 SELECT tag, count(*) AS n_posts, count(score) AS n_scored,
        count(*) FILTER (WHERE sentiment = 'POSITIVE') AS n_positive,
        count(*) FILTER (WHERE sentiment = 'NEGATIVE') AS n_negative, avg(score) AS mean_score

@@ -27,9 +27,13 @@ def weights_of(t: Tables) -> DataFrame:
     return dictionary.scoring_weights(t.lemmas, t.lexicon, t.stop_terms)
 
 
-def post_sentiment_of(t: Tables, *columns: str) -> DataFrame:
-    """Distinct posts (with ``columns``) left-joined to their score and sentiment (null when unscored)."""
-    return scoring.scored_posts(posts.distinct_posts(t.archive, *columns), weights_of(t), *columns)
+def post_sentiment_of(t: Tables, *columns: str, with_null_text: bool = False) -> DataFrame:
+    """Distinct posts (with ``columns``) left-joined to their score and sentiment (null when unscored).
+
+    With ``with_null_text`` posts without any text are included, unscored.
+    """
+    p = posts.distinct_posts(t.archive, *columns, with_null_text=with_null_text)
+    return scoring.scored_posts(p, weights_of(t), *columns)
 
 
 def resolve_reposts(spark: SparkSession, tables_dir: str) -> DataFrame:
