@@ -1,4 +1,4 @@
-"""Command line for the batch jobs (run with ``spark-submit -m lexiscore`` or ``python -m lexiscore``).
+"""Command line for the batch jobs (``python -m lexiscore``, or ``spark-submit lexiscore/cli.py`` with the package on ``--py-files``).
 
     score    --partitions N --test FLAG --posts PATH [--labels PATH] --lemmas PATH --lexicon PATH
              --stop-words PATH --out DIR [--run-date YYYY-MM-DD]

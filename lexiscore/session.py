@@ -27,13 +27,13 @@ def checked_broadcast(
     so a large side costs no more than reading that many rows.  When ``df``
     is derived from a raw table ``bound`` with at most ``per_row`` rows per
     row of it (a weight table built from the lemma table, say), the raw
-    table is counted instead: a cheap scan, and no second evaluation of the
-    derived plan.
+    table is counted first: a cheap scan, and no second evaluation of the
+    derived plan.  Only when that bound is too large is ``df`` counted itself.
     """
-    source = df if bound is None else bound
-    limit = max_rows // per_row
-    n = source.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    if bound is not None and bound.limit(max_rows // per_row + 1).count() <= max_rows // per_row:
+        return F.broadcast(df)
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
 
 
 def shared_dir(spark: SparkSession) -> str:

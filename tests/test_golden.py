@@ -72,3 +72,10 @@ def test_percent_text_rounds_half_to_even(spark):
     values = [3.125, 46.15384615384615, 100.0, 0.0, 2.675, 0.005]
     got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(format_percent(F.col("v"))).collect()]
     assert got == [f"{v:.2f}" for v in values]
+
+
+def test_sanitising_example(spark):
+    from lexiscore.functions.text import sanitize_text
+
+    got = spark.createDataFrame([("a\r\nb\tc\\d \"e\"",)], "t string").select(sanitize_text("t")).first()[0]
+    assert got == "a  b c d e"
