@@ -19,13 +19,15 @@ from lexiscore.session import checked_broadcast
 def lemma_candidates(lemmas: DataFrame) -> DataFrame:
     """Every (token, lemma) a token may stand for: via a form row, or being a lemma itself.
 
-    Exact matches only: nothing is trimmed or lower-cased.
+    Exact matches only: nothing is trimmed or lower-cased.  Repeats are kept
+    (the choice among candidates is a minimum, which repeats do not change),
+    which spares a shuffle.
     """
     by_form = lemmas.where(F.col("form").isNotNull() & F.col("lemma").isNotNull()).select(
         F.col("form").alias("token"), "lemma"
     )
     by_lemma = lemmas.where(F.col("lemma").isNotNull()).select(F.col("lemma").alias("token"), "lemma")
-    return by_form.unionByName(by_lemma).distinct()
+    return by_form.unionByName(by_lemma)
 
 
 def weighted_entries(lexicon: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def scoring_weights(lemmas: DataFrame, lexicon: DataFrame, stop_terms: DataFrame
     same as removing them from every post, and spares the post side a join.
     """
     stops = stop_terms.select(F.col("term").alias("token")).where(F.col("token").isNotNull())
-    weights = token_weights(lemmas, lexicon).join(checked_broadcast(stops.distinct(), bound=stop_terms), "token", "left_anti")
+    weights = token_weights(lemmas, lexicon).join(checked_broadcast(stops, bound=stop_terms), "token", "left_anti")
     # one row per distinct form or lemma: at most two per lemma-table row
     return checked_broadcast(weights.select("token", "weight"), bound=lemmas, per_row=2)
 

@@ -63,8 +63,12 @@ def clean_post_text(posts: DataFrame) -> DataFrame:
 
 
 def stop_list(stop_terms: DataFrame) -> DataFrame:
-    """Distinct stop words as column ``token``, small enough to broadcast (checked)."""
-    stops = stop_terms.select(F.col("term").alias("token")).where(F.col("token").isNotNull()).distinct()
+    """Stop words as column ``token``, broadcast when small (checked), for anti-joins.
+
+    Repeated stop words change nothing in an anti-join, so they are not
+    deduplicated (which would cost a shuffle).
+    """
+    stops = stop_terms.select(F.col("term").alias("token")).where(F.col("token").isNotNull())
     return checked_broadcast(stops, bound=stop_terms)
 
 
