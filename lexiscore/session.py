@@ -39,21 +39,21 @@ def checked_broadcast(
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs that persist state or cut lineage write below it.  When the setting
-    is absent and Spark runs in local mode, a private temporary folder is
-    used and registered as the session's checkpoint folder; on a cluster the
-    setting is required, because a machine-local folder is not shared.
+    Jobs that persist state or cut lineage write below it.  The setting is
+    read from the session; a folder set with ``setCheckpointDir`` also
+    counts.  When neither exists and Spark runs in local mode, a private
+    temporary folder is registered as the context's checkpoint folder; on a
+    cluster the setting is required, because a machine-local folder is not
+    shared.
     """
-    conf = spark.sparkContext.getConf()
-    path = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if path:
         return path.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    path = tempfile.mkdtemp(prefix="lexiscore-")
-    spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="lexiscore-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
