@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lexiscore.plans.scoring_sql import POST_TEXT_EXPR, WS
+from lexiscore.plans.scoring_sql import POST_TEXT_EXPR, WEIGHTS_CTE, WS, tokens_expr
 
 _MATCHES = f"""
 WITH a AS (SELECT post_id, collected_at, channel, lang, created_at, {POST_TEXT_EXPR} AS text FROM post_archive),
@@ -37,3 +37,28 @@ k AS (
 )
 SELECT k.request_id, k.post_id, k.run_date, p.text FROM k JOIN p USING (post_id) WHERE k.rn <= k.n
 """
+
+SCORE_COLLECTED_RESULTS_SQL = _MATCHES + """,
+k AS (
+    SELECT m.request_id, m.post_id, row_number() OVER (PARTITION BY m.request_id ORDER BY m.post_id DESC) AS rn,
+           coalesce(r.n_wanted, 10) AS n
+    FROM m JOIN search_requests r USING (request_id)
+),
+c AS (SELECT k.request_id, p.text FROM k JOIN p USING (post_id) WHERE k.rn <= k.n),
+""" + WEIGHTS_CTE.strip() + f""",
+stops AS (SELECT DISTINCT term FROM stop_terms WHERE term IS NOT NULL),
+sw AS (SELECT * FROM tw WHERE token NOT IN (SELECT term FROM stops)),
+ct AS (SELECT DISTINCT text FROM c),
+ctp AS (SELECT DISTINCT ct.text, t.token FROM ct, unnest({tokens_expr('ct.text')}) AS t(token)),
+cs AS (
+    SELECT text, sum(weight) AS score,
+           CASE WHEN sum(weight) < -0.35 THEN 'NEGATIVE' WHEN sum(weight) > 1.75 THEN 'POSITIVE' ELSE 'NEUTRAL' END AS sentiment
+    FROM ctp JOIN sw USING (token) GROUP BY text
+)
+SELECT c.request_id, count(*) AS n_posts, count(cs.score) AS n_scored,
+       count(*) FILTER (WHERE cs.sentiment = 'POSITIVE') AS n_positive,
+       count(*) FILTER (WHERE cs.sentiment = 'NEUTRAL') AS n_neutral,
+       count(*) FILTER (WHERE cs.sentiment = 'NEGATIVE') AS n_negative,
+       avg(cs.score) AS mean_score
+FROM c LEFT JOIN cs USING (text) GROUP BY c.request_id
+"""
