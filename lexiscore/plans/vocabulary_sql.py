@@ -97,10 +97,20 @@ m AS (
 ),
 sz AS (SELECT text, count(*) AS n FROM m GROUP BY text HAVING count(*) >= 5),
 mk AS (SELECT m.text, m.token, sz.n FROM m JOIN sz USING (text)),
+df AS (SELECT token, count(*) AS df FROM mk GROUP BY token),
+ranked AS (
+    SELECT mk.text, mk.token, mk.n, row_number() OVER (PARTITION BY mk.text ORDER BY df.df, mk.token) AS r
+    FROM mk JOIN df USING (token)
+),
+prefix AS (SELECT text, token, n FROM ranked WHERE r <= n - (4 * n + 4) // 5 + 1),
+cand AS (
+    SELECT DISTINCT a.text AS text_a, b.text AS text_b, a.n AS n_a, b.n AS n_b
+    FROM prefix a JOIN prefix b ON a.token = b.token AND a.text < b.text AND 4 * a.n <= 5 * b.n AND 4 * b.n <= 5 * a.n
+),
+sets AS (SELECT text, list(token) AS toks FROM mk GROUP BY text),
 inter AS (
-    SELECT a.text AS text_a, b.text AS text_b, a.n AS n_a, b.n AS n_b, count(*) AS common
-    FROM mk a JOIN mk b ON a.token = b.token AND a.text < b.text
-    GROUP BY 1, 2, 3, 4
+    SELECT c.text_a, c.text_b, c.n_a, c.n_b, len(list_intersect(sa.toks, sb.toks)) AS common
+    FROM cand c JOIN sets sa ON sa.text = c.text_a JOIN sets sb ON sb.text = c.text_b
 )
 SELECT text_a, text_b, common::DOUBLE / (n_a + n_b - common) AS jaccard
 FROM inter WHERE common * 5 >= (n_a + n_b - common) * 4

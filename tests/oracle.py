@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import tempfile
 from collections import Counter
 
 import duckdb
@@ -24,6 +25,9 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Run ``sql`` with every table registered as a view; return column names and rows."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    # spill, if any, goes to a fresh private folder, never the working directory
+    con.execute(f"SET temp_directory = '{tempfile.mkdtemp(prefix='duckdb-')}'")
+    con.execute("SET memory_limit = '8GB'")
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     cur = con.execute(sql)
