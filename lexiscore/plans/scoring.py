@@ -132,16 +132,19 @@ def dictionary_report(lemmas: DataFrame, lexicon: DataFrame) -> dict[str, int]:
     survive post cleaning as one word (upper case, padding, inner spaces,
     digits, punctuation); ``null_magnitude_entries``: lexicon rows without a
     magnitude (dropped from scoring); ``unreachable_entries``: lexicon rows
-    whose lemma is not in the lemma table.  One small aggregate per table.
+    whose lemma is not in the lemma table.  The three counts are scalar
+    subqueries of one query, evaluated together.
     """
-    lemma_counts = lemmas.agg(F.count_if(~matchable(F.col("form")) | ~matchable(F.col("lemma"))).alias("bad")).first()
-    lexicon_counts = lexicon.agg(F.count_if(F.col("magnitude").isNull()).alias("null_magnitude")).first()
-    unreachable = dictionary.unreachable_entries(lexicon, lemmas).count()
-    return {
-        "unmatchable_lemma_rows": int(lemma_counts["bad"]),
-        "null_magnitude_entries": int(lexicon_counts["null_magnitude"]),
-        "unreachable_entries": int(unreachable),
-    }
+    bad_lemmas = lemmas.agg(F.count_if(~matchable(F.col("form")) | ~matchable(F.col("lemma")))).scalar()
+    null_magnitudes = lexicon.agg(F.count_if(F.col("magnitude").isNull())).scalar()
+    unreachable = dictionary.unreachable_entries(lexicon, lemmas).agg(F.count(F.lit(1))).scalar()
+    row = lemmas.limit(1).select(
+        bad_lemmas.alias("unmatchable_lemma_rows"),
+        null_magnitudes.alias("null_magnitude_entries"),
+        unreachable.alias("unreachable_entries"),
+    ).first()
+    names = ("unmatchable_lemma_rows", "null_magnitude_entries", "unreachable_entries")
+    return {k: int(row[k]) for k in names} if row else dict.fromkeys(names, 0)
 
 
 def is_test_flag(flag: str | None) -> bool:
