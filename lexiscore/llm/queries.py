@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiscore.llm import contamination, language, nearest, packing, sharding, token_store
+from lexiscore.llm import contamination, html_text, katz, language, nearest, packing, sharding, token_store
 from lexiscore.session import scratch_path
 
 END_ID = 1
@@ -72,3 +72,16 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest vectors, by cosine, of every vector whose id is divisible by 50."""
     return nearest.nearest_neighbours(_table(spark, sf_dir, "embeddings"), "vec_id % 50 = 0")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The probability of each document under a back-off model of the documents that aren't held out."""
+    documents = _table(spark, sf_dir, "documents").select("doc_id", "text", language.held_out("doc_id", 10).alias("held_out"))
+    scores = katz.score_texts(documents, "not held_out")
+    return scores.select("doc_id", language.held_out("doc_id", 10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def article_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page."""
+    pages = html_text.extract_articles(_table(spark, sf_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
