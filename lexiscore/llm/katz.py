@@ -14,7 +14,7 @@ the scores; nothing grows on the driver but one row of totals.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from lexiscore.llm.arrow_text import MIX, mixed, text_chunks, word_hashes
+from lexiscore.llm.exchange import ANSWER, QUESTION, answer_table, answers_to, asked_keys, by_block, map_rows, pack, questions, unpack
 from lexiscore.session import ensure_checkpoint_dir
 
 BLOCK_TOKENS = 2_000_000
@@ -34,25 +34,6 @@ SMOOTHING = 0.1  # of the plain word model that scores are compared with
 
 IN_WORD = np.ones(256, dtype=bool)
 IN_WORD[[32, *range(9, 14)]] = False
-ZSTD = pa.Codec("zstd", 1)
-
-
-def pack(x: np.ndarray) -> bytes:
-    """Compress an array byte by byte of its values; sorted integers as differences."""
-    if x.dtype == np.uint64 and len(x):
-        x = np.concatenate([x[:1], np.diff(x)])
-    planes = np.ascontiguousarray(x.view(np.uint8).reshape(len(x), x.itemsize).T)
-    return len(x).to_bytes(8, "little") + (ZSTD.compress(planes.tobytes(), asbytes=True) if len(x) else b"")
-
-
-def unpack(data: bytes, dtype: type) -> np.ndarray:
-    """The array that ``pack`` was given."""
-    n, size = int.from_bytes(data[:8], "little"), np.dtype(dtype).itemsize
-    if not n:
-        return np.zeros(0, dtype)
-    planes = np.frombuffer(ZSTD.decompress(data[8:], n * size), dtype=np.uint8).reshape(size, n)
-    x = np.ascontiguousarray(planes.T).view(dtype).ravel()
-    return np.cumsum(x, dtype=np.uint64) if dtype is np.uint64 else x
 
 
 class Totals(NamedTuple):
@@ -93,20 +74,6 @@ class Block:
         return words.astype(np.uint32), np.bincount(self.pair[use], minlength=len(self.keys)).astype(np.uint32)
 
 
-def _mapped(frame: DataFrame, work: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
-    """Rows made from each row, one row at a time, as rows are large here."""
-    to_arrow = to_arrow_schema(frame.sparkSession.createDataFrame([], schema).schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                found = list(work(batch.slice(k, 1).to_pylist()[0]))
-                if found:
-                    yield pa.RecordBatch.from_pylist(found, schema=to_arrow)
-
-    return frame.mapInArrow(run, schema)
-
-
 def _blocks(documents: DataFrame, text: str, doc_id: str, training: str, block_tokens: int) -> DataFrame:
     kind = documents.schema[doc_id].dataType.simpleString()
 
@@ -143,47 +110,16 @@ def _blocks(documents: DataFrame, text: str, doc_id: str, training: str, block_t
     return rows.mapInArrow(run, f"block long, doc_ids array<{kind}>, training array<boolean>, lengths array<long>, words binary, tokens binary")
 
 
-def _questions(kind: str, block: int, keys: np.ndarray, shards: int, *values: np.ndarray) -> Iterator[dict]:
-    """One row for each table part that holds some of the sorted keys."""
-    edges = np.searchsorted(keys, np.array([-(-(s << 64) // shards) for s in range(1, shards)], dtype=np.uint64))
-    for shard, (low, high) in enumerate(zip([0, *edges], [*edges, len(keys)], strict=True)):
-        if low < high:
-            yield {"kind": kind, "shard": shard, "block": block, "keys": pack(keys[low:high]), "values": [pack(v[low:high]) for v in values]}
-
-
-def _answers(answers: list[dict], kind: str, dtype: type) -> np.ndarray:
-    own = sorted((a for a in answers if a["kind"] == kind), key=lambda a: a["shard"])
-    return np.concatenate([unpack(a["found"], dtype) for a in own])
-
-
-QUESTION = "kind string, shard int, block long, keys binary, values array<binary>"
-ANSWER = "kind string, shard int, block long, found binary, totals array<long>"
-
-
-def _grouped(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All keys asked for: the distinct ones, where each first occurs, which one each is, and the edges of the blocks."""
-    keys = [unpack(k.as_py(), np.uint64) for k in table.column("keys")]
-    distinct, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    return distinct, first, which, np.cumsum([0, *map(len, keys)])
-
-
-def _answer_table(table: pa.Table, found: np.ndarray, edges: np.ndarray, totals: list[int]) -> pa.Table:
-    parts = [pack(found[a:b]) for a, b in zip(edges, edges[1:], strict=False)]
-    sums = [totals] + [None] * (len(parts) - 1)
-    columns = [table.column("kind"), table.column("shard"), table.column("block"), pa.array(parts, pa.binary()), pa.array(sums, pa.list_(pa.int64()))]
-    return pa.table(columns, names=["kind", "shard", "block", "found", "totals"])
-
-
 def count_keys(table: pa.Table) -> pa.Table:
     """Total count of every key asked for; the highest bit tells one of the askers to speak for the key."""
-    distinct, first, which, edges = _grouped(table)
+    distinct, first, which, edges = asked_keys(table)
     asked = np.concatenate([unpack(v.as_py()[0], np.uint32) for v in table.column("values")])
     counts = np.bincount(which, asked, len(distinct)).astype(np.int64)
     found = np.minimum(counts, 2**31 - 1).astype(np.uint32)[which]
     found[first] |= np.uint32(1 << 31)
     real = counts[distinct != BEGIN]
     often = np.bincount(np.minimum(real, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
-    return _answer_table(table, found, edges, [int(real.sum()), int((real > 0).sum()), *often.tolist()])
+    return answer_table(table, found, edges, [int(real.sum()), int((real > 0).sum()), *often.tolist()])
 
 
 def discounts(often: list[int]) -> np.ndarray:
@@ -218,8 +154,8 @@ class Known(NamedTuple):
 
 def _known(row: dict, totals: Totals) -> Known:
     block = Block(row)
-    words = (_answers(row["answers"], "word", np.uint32) & np.uint32(2**31 - 1)).astype(np.int64)
-    pairs = _answers(row["answers"], "pair", np.uint32)
+    words = (answers_to(row["answers"], "word", np.uint32) & np.uint32(2**31 - 1)).astype(np.int64)
+    pairs = answers_to(row["answers"], "pair", np.uint32)
     speaks, pairs = pairs >> 31 > 0, (pairs & np.uint32(2**31 - 1)).astype(np.int64)
     chance = discounted(words, totals.word_discounts) / max(1, totals.tokens)
     if totals.tokens and not _freed(totals):
@@ -234,7 +170,7 @@ def _freed(totals: Totals) -> bool:
 
 def weigh_keys(table: pa.Table) -> pa.Table:
     """Back-off weight of every first word asked for, negative if one more count must go into its denominator."""
-    distinct, _, which, edges = _grouped(table)
+    distinct, _, which, edges = asked_keys(table)
     taken, chance, count = (np.concatenate([unpack(v.as_py()[i], np.float64) for v in table.column("values")]) for i in range(3))
     taken, chance = np.bincount(which, taken, len(distinct)), np.bincount(which, chance, len(distinct))
     seen = np.zeros(len(distinct))
@@ -243,7 +179,7 @@ def weigh_keys(table: pa.Table) -> pa.Table:
         whole = taken > seen - 1e-6  # no count was discounted, so nothing is free yet
         left = np.where(whole, 1 / (seen + 1), 1 - taken / seen)
         weight = np.where(seen > 0, left / np.maximum(1 - chance, 1e-300) * np.where(whole, -1, 1), 1.0)
-    return _answer_table(table, weight[which], edges, [])
+    return answer_table(table, weight[which], edges, [])
 
 
 def score_texts(
@@ -272,10 +208,10 @@ def score_texts(
     def ask(row: dict) -> Iterator[dict]:
         block = Block(row)
         words, pairs = block.counts()
-        yield from _questions("word", row["block"], block.words, shards, words)
-        yield from _questions("pair", row["block"], block.keys, shards, pairs)
+        yield from questions("word", row["block"], block.words, shards, words)
+        yield from questions("pair", row["block"], block.keys, shards, pairs)
 
-    counted = _mapped(blocks, ask, QUESTION).groupBy("kind", "shard").applyInArrow(count_keys, ANSWER).checkpoint()
+    counted = map_rows(blocks, ask, QUESTION).groupBy("kind", "shard").applyInArrow(count_keys, ANSWER).checkpoint()
     sums = counted.where("totals is not null").select("kind", F.posexplode("totals").alias("k", "n")).groupBy("kind", "k").agg(F.sum("n").alias("n")).collect()  # 14 rows
     found = {(r["kind"], r["k"]): r["n"] for r in sums}
     of = {name: [found.get((name, k), 0) for k in range(DISCOUNTED + 3)] for name in ("word", "pair")}
@@ -284,22 +220,20 @@ def score_texts(
     unknown = sum((1 - ratios[r]) * r * often[r - 1] for r in range(1, DISCOUNTED + 1)) / max(1, tokens)
     totals = Totals(tokens, words, ratios, discounts(of["pair"][2:]), (unknown or 1 / (tokens + 1)) if tokens else 1.0)
 
-    answers = lambda frame: frame.groupBy("block").agg(F.collect_list(F.struct("kind", "shard", "found")).alias("answers"))
-
     def ask_weights(row: dict) -> Iterator[dict]:
         known = _known(row, totals)
         block, n = known.block, len(known.words)
         own = known.speaks & (known.pairs > 0)
         taken = np.bincount(block.left[own], discounted(known.pairs, totals.pair_discounts)[own], n)
         chance = np.bincount(block.left[own], known.chance[block.right[own]], n)
-        yield from _questions("weight", row["block"], block.words, shards, taken, chance, known.words.astype(np.float64))
+        yield from questions("weight", row["block"], block.words, shards, taken, chance, known.words.astype(np.float64))
 
-    weighed = _mapped(blocks.join(answers(counted), "block"), ask_weights, QUESTION).groupBy("kind", "shard").applyInArrow(weigh_keys, ANSWER)
+    weighed = map_rows(blocks.join(by_block(counted), "block"), ask_weights, QUESTION).groupBy("kind", "shard").applyInArrow(weigh_keys, ANSWER)
 
     def score(row: dict) -> Iterator[dict]:
         known = _known(row, totals)
         block = known.block
-        weight = _answers(row["answers"], "weight", np.float64)
+        weight = answers_to(row["answers"], "weight", np.float64)
         before, pairs, count = block.before, known.pairs[block.pair], known.words[block.tokens]
         with np.errstate(divide="ignore"):
             seen = np.log10(discounted(pairs, totals.pair_discounts)) - np.log10(known.words + (weight < 0))[before]
@@ -310,5 +244,5 @@ def score_texts(
         for doc, n, n_known, base_score, own in zip(row["doc_ids"], block.lengths.tolist(), *sums, strict=True):
             yield {"doc_id": doc, "n_tokens": n, "n_known": n_known, "train_tokens": totals.tokens, "base_score": base_score, "score": own}
 
-    everything = answers(counted.select("kind", "shard", "block", "found").union(weighed.select("kind", "shard", "block", "found")))
-    return _mapped(blocks.join(everything, "block"), score, out)
+    everything = by_block(counted.select("kind", "shard", "block", "found").union(weighed.select("kind", "shard", "block", "found")))
+    return map_rows(blocks.join(everything, "block"), score, out)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiscore.llm import contamination, html_text, katz, language, nearest, packing, sharding, token_store
+from lexiscore.llm import contamination, html_text, jaccard, katz, language, nearest, packing, repeats, sharding, token_store
 from lexiscore.session import scratch_path
 
 END_ID = 1
@@ -85,3 +85,14 @@ def article_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of each web page."""
     pages = html_text.extract_articles(_table(spark, sf_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, named by its smallest document id."""
+    return jaccard.near_duplicates(_table(spark, sf_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What stays of each document without the 200-byte passages that occur more than once."""
+    found = repeats.find_repeats(_table(spark, sf_dir, "documents"), columns=["doc_id"])
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
