@@ -105,6 +105,17 @@ def add_counts(table: pa.Table) -> pa.Table:
     return answer_table(table, found, edges, [])
 
 
+def dealt_checkpoint(frame: DataFrame) -> DataFrame:
+    """Checkpoint ``frame`` so that joins on the key it is dealt out by don't move it again."""
+    conf = frame.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan doesn't tell how its rows are dealt out
+    try:
+        return frame.checkpoint()
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def text_blocks(documents: DataFrame, text: str, columns: list[str], block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Checkpointed rows of about ``block_bytes`` of text each: ``block``, ``rows`` (the given columns), ``lengths`` and ``texts``.
 
@@ -136,7 +147,7 @@ def text_blocks(documents: DataFrame, text: str, columns: list[str], block_bytes
             yield full()
 
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.mapInArrow(run, f"block long, rows array<{kind}>, lengths array<long>, texts binary").repartition(parts, "block").checkpoint()
+    return dealt_checkpoint(rows.mapInArrow(run, f"block long, rows array<{kind}>, lengths array<long>, texts binary").repartition(parts, "block"))
 
 
 def block_texts(row: dict) -> tuple[np.ndarray, np.ndarray]:

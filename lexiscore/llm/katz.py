@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiscore.llm.arrow_text import MIX, mixed, text_chunks, word_hashes
-from lexiscore.llm.exchange import ANSWER, QUESTION, answer_table, answers_to, asked_keys, by_block, map_rows, pack, questions, unpack
+from lexiscore.llm.exchange import ANSWER, QUESTION, answer_table, answers_to, asked_keys, by_block, dealt_checkpoint, map_rows, pack, questions, unpack
 from lexiscore.session import ensure_checkpoint_dir
 
 BLOCK_TOKENS = 2_000_000
@@ -202,7 +202,7 @@ def score_texts(
     kind = documents.schema[doc_id].dataType.simpleString()
     out = f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = _blocks(documents, text, doc_id, training, block_tokens).repartition(parts, "block").checkpoint()
+    blocks = dealt_checkpoint(_blocks(documents, text, doc_id, training, block_tokens).repartition(parts, "block"))
     shards = max(1, blocks.count())
 
     def ask(row: dict) -> Iterator[dict]:

@@ -119,18 +119,13 @@ def sort_suffixes(data: np.ndarray, prefixes: np.ndarray, suffixes: np.ndarray,
     return order
 
 
-def compare_stretches(table: pa.Table, length: int) -> pa.Table:
-    """For every passage of the stretches sent here, whether it also stands in another one."""
-    values = [v.as_py() for v in table.column("values")]
-    keys = np.concatenate([unpack(k.as_py(), np.uint64) for k in table.column("keys")])
-    sizes, before = (np.concatenate([unpack(v[i], np.uint32) for v in values]).astype(np.int64) for i in (0, 1))
-    data = np.concatenate([unpack(v[2], np.uint8) for v in values])
+def repeated_passages(data: np.ndarray, keys: np.ndarray, sizes: np.ndarray, before: np.ndarray, length: int) -> np.ndarray:
+    """For every passage of the stretches laid end to end in ``data``, whether it also stands in another one."""
     prefixes = prefix_hashes(data)
-    passages = sizes - length + 1
-    stretch, k = spread(passages)
+    stretch, k = spread(sizes - length + 1)
     suffix = (np.cumsum(sizes) - sizes)[stretch] + k
     anchors = np.unique(keys, return_inverse=True)[1][stretch] * (length + 1) + before[stretch] - k  # equal passages agree in this
-    found = np.zeros(len(suffix), dtype=np.uint8)
+    found = np.zeros(len(suffix), dtype=bool)
     order = np.argsort(anchors, kind="stable")
     group = anchors[order]
     several = np.zeros(len(order), dtype=bool)
@@ -140,14 +135,41 @@ def compare_stretches(table: pa.Table, length: int) -> pa.Table:
     ranked = sort_suffixes(data, prefixes, suffix[order], group, length)
     beside = np.flatnonzero(group[1:] == group[:-1])
     beside = beside[common_extension(prefixes, ranked[beside], ranked[beside + 1], length) == length]
-    of = np.full(len(data) + 1, -1)
+    of = np.full(len(data) + 1, -1, dtype=np.int32)
     of[suffix] = np.arange(len(suffix))
     for part in np.array_split(beside, len(beside) // 20_000 + 1):
         a, b = ranked[part], ranked[part + 1]
         same = (data[a[:, None] + np.arange(length)] == data[b[:, None] + np.arange(length)]).all(axis=1)
-        found[of[a[same]]] = found[of[b[same]]] = 1
-    counts = [int((unpack(v[0], np.uint32).astype(np.int64) - length + 1).sum()) for v in values]
-    return answer_table(table, found, np.cumsum([0, *counts]), [])
+        found[of[a[same]]] = found[of[b[same]]] = True
+    return found
+
+
+def compare_stretches(table: pa.Table, length: int) -> pa.Table:
+    """Answer each block which passages of its stretches also stand in another stretch.
+
+    Only stretches with one anchor can have a passage in common, so about a
+    megabyte of them is compared at once.
+    """
+    values = [v.as_py() for v in table.column("values")]
+    keys = np.concatenate([unpack(k.as_py(), np.uint64) for k in table.column("keys")])
+    sizes, before = (np.concatenate([unpack(v[i], np.uint32) for v in values]).astype(np.int64) for i in (0, 1))
+    data = np.concatenate([unpack(v[2], np.uint8) for v in values])
+    del values
+    passages = sizes - length + 1
+    begin, first = np.cumsum(sizes) - sizes, np.cumsum(passages) - passages
+    found = np.zeros(int(passages.sum()), dtype=np.uint8)
+    order = np.argsort(keys, kind="stable")
+    new = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]]))
+    filled = np.cumsum(sizes[order])[new] // CHUNK
+    cuts = np.append(new[np.concatenate([[True], filled[1:] != filled[:-1]])], len(order))
+    for low, high in zip(cuts, cuts[1:], strict=False):
+        part = order[low:high]
+        stretch, k = spread(sizes[part])
+        here = repeated_passages(data[begin[part][stretch] + k], keys[part], sizes[part], before[part], length)
+        stretch, k = spread(passages[part])
+        found[first[part][stretch] + k] = here
+    edges = np.cumsum([0, *(len(unpack(k.as_py(), np.uint64)) for k in table.column("keys"))])
+    return answer_table(table, found, np.append(first, len(found))[edges], [])
 
 
 def find_repeats(documents: DataFrame, text: str = "text", columns: list[str] | None = None, length: int = LENGTH, anchor: int = ANCHOR, crowded: int = CROWDED, as_text: bool = False) -> DataFrame:
@@ -226,12 +248,16 @@ def find_repeats(documents: DataFrame, text: str = "text", columns: list[str] |
         times = (answers_to(answers, "hash", np.uint32) & ~SPEAKS)[np.unique(keys, return_inverse=True)[1]] if len(keys) else np.zeros(0)
         found = np.concatenate([found, at[times > 1]])
         begins, stops = np.concatenate([own.start[again], found]), np.concatenate([own.end[again], found + length])
-        steps = np.bincount(begins, minlength=len(data) + 1) - np.bincount(stops, minlength=len(data) + 1)
-        gone = np.cumsum(steps)[:-1] > 0
-        removed = np.concatenate([[0], np.cumsum(gone)])
+        order = np.argsort(begins, kind="stable")
+        begins, stops = begins[order], np.maximum.accumulate(stops[order])
+        apart = np.concatenate([[True], begins[1:] > stops[:-1]])[: len(begins)]
+        steps = np.zeros(len(data) + 1, dtype=np.int8)
+        steps[begins[apart]] = 1
+        steps[stops[np.append(np.flatnonzero(apart)[1:] - 1, len(stops) - 1)[: apart.sum()]]] = -1
+        gone = np.cumsum(steps, dtype=np.int8)[:-1].view(bool)
         for other, low, high in zip(row["rows"], ends[:-1].tolist(), ends[1:].tolist(), strict=True):
             cut = gone[low:high]
-            n = int(removed[high] - removed[low])
+            n = int(np.count_nonzero(cut))
             spans = int(cut[0]) + int((cut[1:] & ~cut[:-1]).sum()) if n else 0
             kept = (data[low:high][~cut] if n else data[low:high]).tobytes()
             yield other | {"n_bytes": high - low, "n_removed": n, "n_spans": spans, "kept": kept.decode(errors="ignore") if as_text else kept}
