@@ -7,8 +7,8 @@
    ordered by rarity; two similar sets must share one of the first few (the
    prefix).  Classes with the same prefix and size form a group, and only groups
    are listed under the shingles of their prefix.
-3. Every class is first compared with one other class of its list, which links
-   most of a large group of near copies without comparing all of its pairs.  Then
+3. Every class is first compared with a few central classes of its lists, which
+   links most of a large group of near copies without comparing all of its pairs.  Then
    all pairs whose members aren't connected yet are expanded and verified, so
    every link between documents that would otherwise be apart is found.
 """
@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 
 from lexiscore.llm.arrow_text import mixed, run_hashes, spread, word_hashes
 from lexiscore.llm.components import connected_components
-from lexiscore.llm.exchange import ANSWER, QUESTION, SPEAKS, add_counts, answers_to, block_texts, by_block, map_rows, questions, text_blocks, unpack
+from lexiscore.llm.exchange import ANSWER, QUESTION, SPEAKS, add_counts, answers_to, block_texts, by_block, dealt_checkpoint, map_rows, questions, text_blocks, unpack
 from lexiscore.llm.katz import IN_WORD
 from lexiscore.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-STAR_ROUNDS = 2
+COUNTED = np.uint64(2**64 - 2**16)  # part of a hash by which shingles are counted; sharing it can only make one look more common
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,19 +75,19 @@ def described_sets(blocks: DataFrame, doc_id: str, kind: str, size: int, percent
     shards = max(1, blocks.count())
 
     def ask(row: dict) -> Iterator[dict]:
-        keys, counts = np.unique(_sets(row, size)[0], return_counts=True)
+        keys, counts = np.unique(_sets(row, size)[0] & COUNTED, return_counts=True)
         yield from questions("shingle", row["block"], keys, shards, counts.astype(np.uint32))
 
     def describe(row: dict) -> Iterator[dict]:
         hashes, first = _sets(row, size)
         counts = answers_to(row["answers"] or [], "shingle", np.uint32) & ~SPEAKS
-        often = counts[np.unique(hashes, return_inverse=True)[1]] if len(hashes) else counts
+        often = counts[np.unique(hashes & COUNTED, return_inverse=True)[1]] if len(hashes) else counts
         sums = np.concatenate([[0], np.cumsum(often > 1)])
         other = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes + np.uint64(7)))])
         same = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
         for place, (own, low, high) in enumerate(zip(row["rows"], first[:-1].tolist(), first[1:].tolist(), strict=True)):
             n = high - low
-            found = {"block": row["block"], "place": place, "doc_id": own[doc_id], "n_shingles": n, "key": None, "prefix": None, "shared": None}
+            found = {"block": row["block"], "place": place, "doc_id": own[doc_id], "n_shingles": n, "key": None, "prefix": None, "shared": None, "common": None}
             needed = -(-percent * n // 100)
             if n and sums[high] - sums[low] >= needed:
                 own, df = hashes[low:high], often[low:high]
@@ -95,10 +95,11 @@ def described_sets(blocks: DataFrame, doc_id: str, kind: str, size: int, percent
                 found["key"] = (same[high] - same[low]).tobytes() + (other[high] - other[low]).tobytes()
                 found["prefix"] = own[rare[df[rare] > 1]].view(np.int64).tolist()
                 found["shared"] = own[df > 1].view(np.int64).tolist()
+                found["common"] = float(np.log(df).mean())
             yield found
 
     answers = by_block(map_rows(blocks, ask, QUESTION).groupBy("kind", "shard").applyInArrow(add_counts, ANSWER))
-    return map_rows(blocks.join(answers, "block", "left"), describe, f"block long, place int, doc_id {kind}, n_shingles long, key binary, prefix array<long>, shared array<long>")
+    return map_rows(blocks.join(answers, "block", "left"), describe, f"block long, place int, doc_id {kind}, n_shingles long, key binary, prefix array<long>, shared array<long>, common double")
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -113,31 +114,39 @@ def _components(blocks: DataFrame, doc_id: str, kind: str, size: int, percent: i
     """The set size of every document, and ``first``: the smallest document it is connected with (null: none but itself)."""
     sets = described_sets(blocks, doc_id, kind, size, percent).checkpoint()
     able = sets.where("key is not null")
-    classes = able.groupBy("key").agg(F.min(F.struct("n_shingles", "prefix", "shared")).alias("s")).select("key", F.col("s.n_shingles").alias("n"), "s.prefix", "s.shared").checkpoint()
+    classes = able.groupBy("key").agg(F.min(F.struct("n_shingles", "common", "prefix", "shared")).alias("s"))
+    classes = dealt_checkpoint(classes.select("key", F.col("s.n_shingles").alias("n"), "s.common", "s.prefix", "s.shared"))
 
-    grouped = classes.select("key", "n", "prefix", F.xxhash64("n", "prefix").alias("group"))
+    grouped = classes.select("key", "n", F.size("shared").alias("s"), "common", "prefix", F.xxhash64("n", "prefix").alias("group"))
     groups = grouped.groupBy("group", "n").agg(F.min("prefix").alias("prefix"))
     lists = groups.select("group", "n", F.explode(F.concat("prefix", F.array("group"))).alias("shingle"))
     busy = lists.groupBy("shingle").agg(F.count(F.lit(1)).alias("k"))
     crowded = grouped.groupBy("group").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select(F.col("group").alias("shingle"))
     lists = lists.join(busy.where("k > 1").select("shingle").union(crowded).distinct(), "shingle", "left_semi")
-    listed = lists.join(grouped.select("group", "key"), "group").select("shingle", "key", "n").checkpoint()
+    listed = lists.join(grouped.select("group", "key", "s", "common"), "group").select("shingle", "key", "n", "s", "common").checkpoint()
 
     links = None
     parts = listed.withColumn("component", F.col("key"))
-    near = lambda a, b: f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})"
-    for last in [False] * STAR_ROUNDS + [True]:
-        mixed_lists = parts.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.struct("component", "key", "n")).alias("first")).where("low != high")
+    # two sets have no more in common than the shingles of either that occur elsewhere at all
+    near = lambda a, b: f"{100 + percent} * least({a}s, {b}s) >= {percent} * ({a}n + {b}n)"
+    # the text that most others were copied from has the most common shingles: first such a centre
+    # for each list, then those of two of the components found in it, and at last all pairs left
+    member = F.struct("component", "common", "key", "n", "s")
+    centres = [F.max_by(member, "common"), F.max_by(member, F.struct("component", "common")), F.min_by(member, F.struct("component", -F.col("common"))), None]
+    for centre in centres:
+        last = centre is None
+        mixed_lists = parts.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), (F.lit(None) if last else centre).alias("first")).where("low != high")
         if last:
-            one = parts.join(mixed_lists.select("shingle"), "shingle")
-            two = one.select("shingle", F.col("key").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-            pairs = one.join(two, "shingle").where(f"component < other and {near('n', 'm')}").select(F.col("key").alias("a"), "b")
+            one = parts.join(mixed_lists.select("shingle"), "shingle").select("shingle", F.struct("component", "key", "n", "s").alias("x"))
+            two = one.select("shingle", F.col("x").alias("y"))
+            pairs = one.join(two, (one["shingle"] == two["shingle"]) & F.expr(f"x.component < y.component and {near('x.', 'y.')}")).select(F.col("x.key").alias("a"), F.col("y.key").alias("b"))
         else:
-            pairs = parts.join(mixed_lists, "shingle").where(f"component != low and {near('n', 'first.n')}").select(F.col("key").alias("a"), F.col("first.key").alias("b"))
+            pairs = parts.join(mixed_lists, "shingle").where(f"component != first.component and {near('', 'first.')}")
+            pairs = pairs.groupBy("key").agg(F.max_by("first.key", "first.common").alias("b")).select(F.col("key").alias("a"), "b")
         found = _verified(pairs.distinct(), classes, percent).checkpoint()
         links = links.union(found) if links else found
         components = connected_components(links).checkpoint()
-        parts = listed.join(components, listed["key"] == components["node"], "left").select("shingle", "key", "n", F.coalesce("component", "key").alias("component"))
+        parts = listed.join(components, listed["key"] == components["node"], "left").select("shingle", "key", "n", "s", "common", F.coalesce("component", "key").alias("component"))
 
     own = classes.select("key").join(components, F.col("key") == F.col("node"), "left").select("key", F.coalesce("component", "key").alias("component"))
     smallest = able.join(own, "key").groupBy("component").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "block", "place")).alias("first"))
