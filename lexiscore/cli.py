@@ -35,7 +35,8 @@ def _table_or(spark: SparkSession, path: str, schema, reader) -> DataFrame:
 def _post_texts(spark: SparkSession, path: str, partitions: int) -> DataFrame:
     if path.endswith(".parquet"):
         return posts.resolve_reposts(spark.read.schema(ARCHIVE_SCHEMA).parquet(path))
-    return files.read_posts(spark, path, min_partitions=partitions)
+    lines = files.read_lines(spark, path)
+    return lines.repartition(partitions) if lines.rdd.getNumPartitions() < partitions else lines
 
 
 def score(spark: SparkSession, a: argparse.Namespace) -> str:
@@ -56,7 +57,7 @@ def score(spark: SparkSession, a: argparse.Namespace) -> str:
 def evaluate(spark: SparkSession, a: argparse.Namespace) -> None:
     report = scoring.run_evaluation_job(spark, a.comparison, a.partitions).orderBy("label").collect()
     if report:
-        print(f"| Accuracy: {report[0]['accuracy_text']} % ")
+        print(f"accuracy {report[0]['accuracy_text']}%")
     for r in report:
         print(f"{r['label']:10s} {r['n_predicted']:>12d} {r['n_gold']:>12d}")
 

@@ -41,15 +41,14 @@ def distinct_posts(archive: DataFrame, *columns: str, with_null_text: bool = Fal
     (least ``collected_at``, then ``channel``, then text) stands for the
     post, so the choice is deterministic and survives recomputation.  With
     ``with_null_text`` posts whose every copy lacks a text are kept too, with
-    a null ``text``.  The output is hash-partitioned by ``post_id``, which
+    a null ``text``.  Rows without a ``post_id`` are no posts.  The output is hash-partitioned by ``post_id``, which
     later per-post aggregations reuse.
     """
-    value = F.struct(F.col("text"), *[F.col(c) for c in columns])
-    order = F.struct(F.col("text").isNull(), "collected_at", "channel", "text")
-    rows = archive.select("post_id", "collected_at", "channel", post_text().alias("text"), *columns)
+    first = F.struct(F.col("text").isNull(), F.col("collected_at").alias("_at"), F.col("channel").alias("_by"), "text", *columns)
+    rows = archive.where(F.col("post_id").isNotNull()).select("post_id", "collected_at", "channel", post_text().alias("text"), *columns)
     if not with_null_text:
         rows = rows.where(F.col("text").isNotNull())
-    return rows.groupBy("post_id").agg(F.min_by(value, order).alias("_p")).select("post_id", "_p.*")
+    return rows.groupBy("post_id").agg(F.min(first).alias("_p")).select("post_id", "_p.text", *[f"_p.{c}" for c in columns])
 
 
 def distinct_post_texts(texts: DataFrame, text_col: str = "text") -> DataFrame:

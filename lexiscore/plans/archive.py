@@ -297,19 +297,12 @@ def repost_amplification(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_texts_daily(spark: SparkSession, tables_dir: str, rsd: float = 0.01, exact_below: int = 1_500) -> DataFrame:
-    """Estimated distinct post texts per day: a HyperLogLog++ sketch per day, exact for small days.
+def approx_distinct_texts_daily(spark: SparkSession, tables_dir: str, lg_entries: int = 14) -> DataFrame:
+    """Estimated distinct post texts per day, from one theta sketch a day.
 
-    Days whose estimate is under ``exact_below`` (well above 1,000 given the
-    sketch's error) are recounted exactly; the day list is small and
-    broadcast, and only those days' rows take part in the exact count.
+    A sketch of ``2**lg_entries`` hashes is exact until it is full, so small days
+    are counted exactly and large ones within about 1%.
     """
-    texts = Tables(spark, tables_dir).archive.select(utc_date("created_at").alias("day"), posts.post_text().alias("text")).where(
-        F.col("text").isNotNull()
-    )
-    estimate = texts.groupBy("day").agg(F.approx_count_distinct("text", rsd).alias("estimate"))
-    small_days = estimate.where(F.col("estimate") < exact_below).select("day")
-    exact = texts.join(F.broadcast(small_days), "day", "left_semi").groupBy("day").agg(F.count_distinct("text").alias("exact"))
-    return estimate.join(exact, "day", "left").select(
-        "day", F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("approx_n_texts")
-    )
+    texts = Tables(spark, tables_dir).archive.select(utc_date("created_at").alias("day"), posts.post_text().alias("text"))
+    sketches = texts.where(F.col("text").isNotNull()).groupBy("day").agg(F.theta_sketch_agg(F.xxhash64("text"), lg_entries).alias("sketch"))
+    return sketches.select("day", F.theta_sketch_estimate("sketch").cast("double").alias("approx_n_texts"))

@@ -74,7 +74,7 @@ def labelled_set_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     out = scratch_path(spark, "labelled-cycle")
     run_preparation(t.labelled, out, "labelled")
-    post_lines = files.read_posts(spark, posts_file(out, "labelled"))
+    post_lines = files.read_lines(spark, posts_file(out, "labelled"))
     gold = files.read_gold(spark, labels_file(out, "labelled"))
     scored = scoring.score_texts(post_lines, weights_of(t))
     comparison = evaluation.attach_gold(scored, gold)

@@ -138,13 +138,13 @@ def dictionary_report(lemmas: DataFrame, lexicon: DataFrame) -> dict[str, int]:
     bad_lemmas = lemmas.agg(F.count_if(~matchable(F.col("form")) | ~matchable(F.col("lemma")))).scalar()
     null_magnitudes = lexicon.agg(F.count_if(F.col("magnitude").isNull())).scalar()
     unreachable = dictionary.unreachable_entries(lexicon, lemmas).agg(F.count(F.lit(1))).scalar()
-    row = lemmas.limit(1).select(
+    row = lemmas.sparkSession.range(1).select(
         bad_lemmas.alias("unmatchable_lemma_rows"),
         null_magnitudes.alias("null_magnitude_entries"),
         unreachable.alias("unreachable_entries"),
     ).first()
     names = ("unmatchable_lemma_rows", "null_magnitude_entries", "unreachable_entries")
-    return {k: int(row[k]) for k in names} if row else dict.fromkeys(names, 0)
+    return {k: int(row[k]) for k in names}
 
 
 def is_test_flag(flag: str | None) -> bool:

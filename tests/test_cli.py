@@ -33,4 +33,4 @@ def test_score_then_evaluate(spark, tmp_path, capsys):
     capsys.readouterr()
     cli.main(["evaluate", "--partitions", "4", str(folder)])
     printed = capsys.readouterr().out
-    assert "Accuracy: 50.00 %" in printed
+    assert "accuracy 50.00%" in printed
