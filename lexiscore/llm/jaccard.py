@@ -9,8 +9,10 @@
    are listed under the shingles of their prefix.
 3. Every class is first compared with a few central classes of its lists, which
    links most of a large group of near copies without comparing all of its pairs.  Then
-   all pairs whose members aren't connected yet are expanded and verified, so
-   every link between documents that would otherwise be apart is found.
+   the pairs whose members aren't connected yet are expanded and verified, so
+   every link between documents that would otherwise be apart is found.  A short
+   parity sketch of each set bounds from below in how many shingles two sets
+   differ; pairs that differ too much for certain are never made.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from lexiscore.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 PERCENT = 75
+SKETCH_BITS = 512
 COUNTED = np.uint64(2**64 - 2**16)  # part of a hash by which shingles are counted; sharing it can only make one look more common
 
 
@@ -57,6 +60,16 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.n
     return every[new], np.searchsorted(row[new], np.arange(len(counts) + 1))
 
 
+def parity_sketch(hashes: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the hashes falls on each of ``SKETCH_BITS`` places, as 64-bit integers.
+
+    Each hash in only one of two sets flips one bit, so two sketches differ in at
+    most as many bits as the sets differ in hashes.
+    """
+    places = (hashes % np.uint64(SKETCH_BITS)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sets(row: dict, size: int) -> tuple[np.ndarray, np.ndarray]:
     data, ends = block_texts(row)
     every, firsts, done = [], [np.zeros(1, np.int64)], 0
@@ -71,7 +84,7 @@ def _sets(row: dict, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def described_sets(blocks: DataFrame, doc_id: str, kind: str, size: int, percent: int) -> DataFrame:
-    """Each document's set: ``n_shingles``, a 128-bit ``key`` of the whole set and, where a partner is possible, its ``prefix`` and the ``shared`` shingles."""
+    """Each document's set: ``n_shingles``, a 128-bit ``key`` of the whole set and, where a partner is possible, its ``prefix``, the ``shared`` shingles and their ``sketch``."""
     shards = max(1, blocks.count())
 
     def ask(row: dict) -> Iterator[dict]:
@@ -87,7 +100,7 @@ def described_sets(blocks: DataFrame, doc_id: str, kind: str, size: int, percent
         same = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
         for place, (own, low, high) in enumerate(zip(row["rows"], first[:-1].tolist(), first[1:].tolist(), strict=True)):
             n = high - low
-            found = {"block": row["block"], "place": place, "doc_id": own[doc_id], "n_shingles": n, "key": None, "prefix": None, "shared": None, "common": None}
+            found = {"block": row["block"], "place": place, "doc_id": own[doc_id], "n_shingles": n, "key": None, "prefix": None, "shared": None, "common": None, "sketch": None}
             needed = -(-percent * n // 100)
             if n and sums[high] - sums[low] >= needed:
                 own, df = hashes[low:high], often[low:high]
@@ -95,11 +108,12 @@ def described_sets(blocks: DataFrame, doc_id: str, kind: str, size: int, percent
                 found["key"] = (same[high] - same[low]).tobytes() + (other[high] - other[low]).tobytes()
                 found["prefix"] = own[rare[df[rare] > 1]].view(np.int64).tolist()
                 found["shared"] = own[df > 1].view(np.int64).tolist()
+                found["sketch"] = parity_sketch(own[df > 1]).tolist()
                 found["common"] = float(np.log(df).mean())
             yield found
 
     answers = by_block(map_rows(blocks, ask, QUESTION).groupBy("kind", "shard").applyInArrow(add_counts, ANSWER))
-    return map_rows(blocks.join(answers, "block", "left"), describe, f"block long, place int, doc_id {kind}, n_shingles long, key binary, prefix array<long>, shared array<long>, common double")
+    return map_rows(blocks.join(answers, "block", "left"), describe, f"block long, place int, doc_id {kind}, n_shingles long, key binary, prefix array<long>, shared array<long>, common double, sketch array<long>")
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -114,8 +128,8 @@ def _components(blocks: DataFrame, doc_id: str, kind: str, size: int, percent: i
     """The set size of every document, and ``first``: the smallest document it is connected with (null: none but itself)."""
     sets = described_sets(blocks, doc_id, kind, size, percent).checkpoint()
     able = sets.where("key is not null")
-    classes = able.groupBy("key").agg(F.min(F.struct("n_shingles", "common", "prefix", "shared")).alias("s"))
-    classes = dealt_checkpoint(classes.select("key", F.col("s.n_shingles").alias("n"), "s.common", "s.prefix", "s.shared"))
+    classes = able.groupBy("key").agg(F.min(F.struct("n_shingles", "common", "prefix", "shared", "sketch")).alias("s"))
+    classes = dealt_checkpoint(classes.select("key", F.col("s.n_shingles").alias("n"), "s.common", "s.prefix", "s.shared", "s.sketch"))
 
     grouped = classes.select("key", "n", F.size("shared").alias("s"), "common", "prefix", F.xxhash64("n", "prefix").alias("group"))
     groups = grouped.groupBy("group", "n").agg(F.min("prefix").alias("prefix"))
@@ -129,6 +143,9 @@ def _components(blocks: DataFrame, doc_id: str, kind: str, size: int, percent: i
     parts = listed.withColumn("component", F.col("key"))
     # two sets have no more in common than the shingles of either that occur elsewhere at all
     near = lambda a, b: f"{100 + percent} * least({a}s, {b}s) >= {percent} * ({a}n + {b}n)"
+    # shingles that occur nowhere else are differences for certain; the sketches count some of the others
+    bits = " + ".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])" for i in range(SKETCH_BITS // 64))
+    alike = f"{100 + percent} * (x.n - x.s + y.n - y.s + {bits}) <= {100 - percent} * (x.n + y.n)"
     # the text that most others were copied from has the most common shingles: first such a centre
     # for each list, then those of two of the components found in it, and at last all pairs left
     member = F.struct("component", "common", "key", "n", "s")
@@ -137,9 +154,10 @@ def _components(blocks: DataFrame, doc_id: str, kind: str, size: int, percent: i
         last = centre is None
         mixed_lists = parts.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), (F.lit(None) if last else centre).alias("first")).where("low != high")
         if last:
-            one = parts.join(mixed_lists.select("shingle"), "shingle").select("shingle", F.struct("component", "key", "n", "s").alias("x"))
+            left = parts.join(mixed_lists.select("shingle"), "shingle").join(classes.select("key", "sketch"), "key")
+            one = left.select("shingle", F.struct("component", "key", "n", "s", "sketch").alias("x"))
             two = one.select("shingle", F.col("x").alias("y"))
-            pairs = one.join(two, (one["shingle"] == two["shingle"]) & F.expr(f"x.component < y.component and {near('x.', 'y.')}")).select(F.col("x.key").alias("a"), F.col("y.key").alias("b"))
+            pairs = one.join(two, (one["shingle"] == two["shingle"]) & F.expr(f"x.component < y.component and {near('x.', 'y.')} and {alike}")).select(F.col("x.key").alias("a"), F.col("y.key").alias("b"))
         else:
             pairs = parts.join(mixed_lists, "shingle").where(f"component != first.component and {near('', 'first.')}")
             pairs = pairs.groupBy("key").agg(F.max_by("first.key", "first.common").alias("b")).select(F.col("key").alias("a"), "b")

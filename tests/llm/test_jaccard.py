@@ -3,6 +3,11 @@
 import random
 import re
 
+import numpy as np
+from hypothesis import given
+from hypothesis import strategies as st
+
+from lexiscore.llm import jaccard
 from lexiscore.llm.components import connected_components
 from lexiscore.llm.jaccard import near_duplicates
 
@@ -70,3 +75,9 @@ def test_components_of_chains(spark):
     links = [rng.sample(x, 2) for x in rng.sample(links, len(links))]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(61)}, 100: 100, 103: 100, 105: 100}
+
+
+@given(st.sets(st.integers(0, 2**64 - 1)), st.sets(st.integers(0, 2**64 - 1)), st.sets(st.integers(0, 2**64 - 1)))
+def test_sketches_never_differ_more_than_their_sets(common, one, other):
+    first, second = (jaccard.parity_sketch(np.array(sorted(common | x), dtype=np.uint64)) for x in (one, other))
+    assert np.bitwise_count((first ^ second).view(np.uint64)).sum() <= len((common | one) ^ (common | other))
