@@ -7,7 +7,7 @@
    ordered by rarity; two similar sets must share one of the first few (the
    prefix).  Classes with the same prefix and size form a group, and only groups
    are listed under the shingles of their prefix.
-3. Every class is first compared with a few central classes of its lists, which
+3. Every class is first compared with the central class of each of its lists, which
    links most of a large group of near copies without comparing all of its pairs.  Then
    the pairs whose members aren't connected yet are expanded and verified, so
    every link between documents that would otherwise be apart is found.  A short
@@ -146,14 +146,11 @@ def _components(blocks: DataFrame, doc_id: str, kind: str, size: int, percent: i
     # shingles that occur nowhere else are differences for certain; the sketches count some of the others
     bits = " + ".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])" for i in range(SKETCH_BITS // 64))
     alike = f"{100 + percent} * (x.n - x.s + y.n - y.s + {bits}) <= {100 - percent} * (x.n + y.n)"
-    # the text that most others were copied from has the most common shingles: first such a centre
-    # for each list, then those of two of the components found in it, and at last all pairs left
-    member = F.struct("component", "common", "key", "n", "s")
-    centres = [F.max_by(member, "common"), F.max_by(member, F.struct("component", "common")), F.min_by(member, F.struct("component", -F.col("common"))), None]
-    for centre in centres:
-        last = centre is None
-        mixed_lists = parts.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), (F.lit(None) if last else centre).alias("first")).where("low != high")
-        if last:
+    # the text that most others were copied from has the most common shingles: it is its lists' centre
+    centre = F.max_by(F.struct("component", "common", "key", "n", "s"), "common").alias("first")
+    for step in ("centres", "pairs left"):
+        mixed_lists = parts.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), centre).where("low != high")
+        if step == "pairs left":
             left = parts.join(mixed_lists.select("shingle"), "shingle").join(classes.select("key", "sketch"), "key")
             one = left.select("shingle", F.struct("component", "key", "n", "s", "sketch").alias("x"))
             two = one.select("shingle", F.col("x").alias("y"))
