@@ -2,7 +2,8 @@
 
 Encoding a word takes microseconds and texts repeat their words, so where the
 tokenizer treats words apart, each distinct word is encoded once and its ids
-are remembered in the worker process.
+are remembered in the worker process.  Upper case and a closing full stop or
+comma are taken off first where they make no difference to the tokenizer.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from lexiscore.llm.arrow_text import spread
 
 REMEMBERED_WORDS = 1_000_000
 CHUNK_ROWS = 2_500
+WORDS_AT_ONCE = 100  # a call for many words costs half as much a word as one for each
 PROBES = ("a", "word", "It's", "42.5", "x—ÿ", "é!", "tokens", "日本")
 
 
@@ -32,11 +34,25 @@ class TextEncoder:
         self.end_id = end_id
         apart = [i for probe in PROBES for i in self._ids([probe])[0].tolist()]
         self.by_word = all(self._ids([gap.join(PROBES)])[0].tolist() == apart for gap in (" ", "\n", " \n "))
+        self.any_case = self.by_word and [i for probe in PROBES for i in self._ids([probe.lower()])[0].tolist()] == apart
+        ends = [(word, mark) for word in ("a", "word", "it's", "tokens") for mark in (".", ",")]
+        self.marks_apart = self.by_word and all(self._ids([word + mark])[0].tolist() == self._ids([f"{word} {mark}"])[0].tolist() for word, mark in ends)
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
+    def _ids_of_words(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word, found by where in a line of words the tokens begin."""
+        lines = [words[k : k + WORDS_AT_ONCE] for k in range(0, len(words), WORDS_AT_ONCE)]
+        encoded = self.tokenizer.encode_batch([" ".join(line) for line in lines], add_special_tokens=False)
+        for line, found in zip(lines, encoded, strict=True):
+            ids = np.array(found.ids, dtype=np.uint32).tobytes()
+            begins = np.array([begin for begin, _ in found.offsets], dtype=np.int64)
+            after = np.cumsum([len(word) + 1 for word in line])
+            cuts = (4 * np.searchsorted(begins, after)).tolist()
+            yield from (ids[a:b] for a, b in zip([0, *cuts[:-1]], cuts, strict=True))
+
     def _distinct(self, words: list[str]) -> list[bytes]:
         """The ids of each word, as bytes."""
         if len(self.known) > REMEMBERED_WORDS:
@@ -44,7 +60,7 @@ class TextEncoder:
         new = [w for w in words if w not in self.known]
         for k in range(0, len(new), 10_000):
             part = new[k : k + 10_000]
-            self.known.update((w, ids.tobytes()) for w, ids in zip(part, self._ids(part), strict=True))
+            self.known.update(zip(part, self._ids_of_words(part), strict=True))
         return [self.known[w] for w in words]
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -52,7 +68,12 @@ class TextEncoder:
         for first_row in range(0, len(column), CHUNK_ROWS):
             texts = pc.fill_null(column.slice(first_row, CHUNK_ROWS), "")
             if self.by_word:
-                lists = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+                texts = pc.replace_substring(texts, "\n", " ")
+                if self.any_case:
+                    texts = pc.ascii_lower(texts)
+                if self.marks_apart:
+                    texts = pc.replace_substring_regex(texts, r"([A-Za-z])([.,])( |$)", r"\1 \2\3")
+                lists = pc.split_pattern(texts, " ")
                 words = lists.flatten().dictionary_encode()
                 which = words.indices.to_numpy()
                 distinct = self._distinct(words.dictionary.to_pylist())
