@@ -9,20 +9,18 @@ from pyspark.sql import functions as F
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node ``a`` or ``b`` can reach, as ``node`` and ``component``.
 
-    Alternates two steps until nothing changes: every node links its larger
-    neighbours, then its smaller ones, to the smallest node it knows.  The number
-    of rounds grows with the logarithm of the longest chain.
+    Alternates two steps until only stars around smallest nodes are left: every
+    node links its larger neighbours, then its smaller ones, to the smallest node
+    it knows.  The number of rounds grows with the logarithm of the longest
+    chain, and there are never more links than at the start.
     """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
-    state = None
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b")
     while True:
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        edges = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "b")
+        nodes = ends.groupBy("node").agg(F.min("b").alias("component"), F.max("b").alias("high")).checkpoint()
+        if nodes.where("component != high").isEmpty():
+            return nodes.select("node", "component")
+        edges = edges.join(nodes.select(F.col("node").alias("b"), "component"), "b").select("a", F.col("component").alias("b"))
         least = edges.groupBy("a").agg(F.min("b").alias("m"))
-        edges = edges.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
-        edges = edges.select("e.*").where("a != b").distinct().checkpoint()
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select(F.col("b").alias("node"), F.col("b")).distinct())
-        state = now
+        other = F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b"))
+        edges = edges.join(least, "a").select(other.alias("a"), F.col("m").alias("b")).checkpoint()

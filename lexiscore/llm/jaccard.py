@@ -18,7 +18,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -117,55 +117,64 @@ def described_sets(blocks: DataFrame, doc_id: str, kind: str, size: int, percent
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough."""
+    """The pairs ``a`` and ``b`` whose sets are similar enough."""
     side = lambda x: classes.select(F.col("key").alias(x), F.col("n").alias(f"n_{x}"), F.col("shared").alias(f"shared_{x}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     common = F.size(F.array_intersect("shared_a", "shared_b"))
-    return both.where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
+    return both.where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select(pairs.columns)
+
+
+def _prefix_lists(classes: DataFrame) -> DataFrame:
+    """The classes under each ``shingle`` of their prefix that other groups have too, and under their group if it has several."""
+    grouped = classes.select("key", "n", F.size("shared").alias("s"), "common", "prefix", F.xxhash64("n", "prefix").alias("group"))
+    groups = grouped.groupBy("group").agg(F.min("prefix").alias("prefix"), F.count(F.lit(1)).alias("members"))
+    lists = groups.select("group", "members", F.explode(F.concat("prefix", F.array("group"))).alias("shingle"))
+    own = F.max(F.when(F.col("shingle") == F.col("group"), F.col("members")))
+    useful = lists.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups"), own.alias("members")).where("groups > 1 or members > 1")
+    lists = lists.join(useful, "shingle", "left_semi").select("shingle", "group")
+    return lists.join(grouped.drop("prefix"), "group").select("shingle", "key", "n", "s", "common")
+
+
+def _centre_pairs(listed: DataFrame, near: Callable[[str, str], str]) -> DataFrame:
+    """Each class with the most central class of its lists."""
+    # the text that most others were copied from has the most common shingles: it is its lists' centre
+    centres = listed.groupBy("shingle").agg(F.max_by(F.struct("common", "key", "n", "s"), "common").alias("first"), F.count(F.lit(1)).alias("k")).where("k > 1")
+    pairs = listed.join(centres, "shingle").where(f"key != first.key and {near('', 'first.')}")
+    return pairs.groupBy("key").agg(F.max_by("first.key", "first.common").alias("b")).select(F.col("key").alias("a"), "b")
+
+
+def _pairs_left(listed: DataFrame, components: DataFrame, classes: DataFrame, near: Callable[[str, str], str], percent: int) -> DataFrame:
+    """Pairs that share a list and may be similar, but lie in different components, ``from`` and ``to``."""
+    parts = listed.join(components.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    mixed_lists = parts.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    left = parts.join(mixed_lists.select("shingle"), "shingle").join(classes.select("key", "sketch"), "key")
+    one = left.select("shingle", F.struct("component", "key", "n", "s", "sketch").alias("x"))
+    two = one.select("shingle", F.col("x").alias("y"))
+    # shingles that occur nowhere else are differences for certain; the sketches count some of the others
+    bits = " + ".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])" for i in range(SKETCH_BITS // 64))
+    alike = f"{100 + percent} * (x.n - x.s + y.n - y.s + {bits}) <= {100 - percent} * (x.n + y.n)"
+    pairs = one.join(two, (one["shingle"] == two["shingle"]) & F.expr(f"x.component < y.component and {near('x.', 'y.')} and {alike}"))
+    return pairs.selectExpr("x.key as a", "y.key as b", "x.component as from", "y.component as to").distinct()
 
 
 def _components(blocks: DataFrame, doc_id: str, kind: str, size: int, percent: int) -> DataFrame:
     """The set size of every document, and ``first``: the smallest document it is connected with (null: none but itself)."""
     sets = described_sets(blocks, doc_id, kind, size, percent).checkpoint()
-    able = sets.where("key is not null")
-    classes = able.groupBy("key").agg(F.min(F.struct("n_shingles", "common", "prefix", "shared", "sketch")).alias("s"))
-    classes = dealt_checkpoint(classes.select("key", F.col("s.n_shingles").alias("n"), "s.common", "s.prefix", "s.shared", "s.sketch"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "block", "place")).alias("first")
+    classes = sets.where("key is not null").groupBy("key").agg(F.min(F.struct("n_shingles", "common", "prefix", "shared", "sketch")).alias("s"), first)
+    classes = dealt_checkpoint(classes.select("key", F.col("s.n_shingles").alias("n"), "s.common", "s.prefix", "s.shared", "s.sketch", "first"))
+    listed = _prefix_lists(classes).checkpoint()
 
-    grouped = classes.select("key", "n", F.size("shared").alias("s"), "common", "prefix", F.xxhash64("n", "prefix").alias("group"))
-    groups = grouped.groupBy("group", "n").agg(F.min("prefix").alias("prefix"))
-    lists = groups.select("group", "n", F.explode(F.concat("prefix", F.array("group"))).alias("shingle"))
-    busy = lists.groupBy("shingle").agg(F.count(F.lit(1)).alias("k"))
-    crowded = grouped.groupBy("group").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select(F.col("group").alias("shingle"))
-    lists = lists.join(busy.where("k > 1").select("shingle").union(crowded).distinct(), "shingle", "left_semi")
-    listed = lists.join(grouped.select("group", "key", "s", "common"), "group").select("shingle", "key", "n", "s", "common").checkpoint()
-
-    links = None
-    parts = listed.withColumn("component", F.col("key"))
     # two sets have no more in common than the shingles of either that occur elsewhere at all
     near = lambda a, b: f"{100 + percent} * least({a}s, {b}s) >= {percent} * ({a}n + {b}n)"
-    # shingles that occur nowhere else are differences for certain; the sketches count some of the others
-    bits = " + ".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])" for i in range(SKETCH_BITS // 64))
-    alike = f"{100 + percent} * (x.n - x.s + y.n - y.s + {bits}) <= {100 - percent} * (x.n + y.n)"
-    # the text that most others were copied from has the most common shingles: it is its lists' centre
-    centre = F.max_by(F.struct("component", "common", "key", "n", "s"), "common").alias("first")
-    for step in ("centres", "pairs left"):
-        mixed_lists = parts.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), centre).where("low != high")
-        if step == "pairs left":
-            left = parts.join(mixed_lists.select("shingle"), "shingle").join(classes.select("key", "sketch"), "key")
-            one = left.select("shingle", F.struct("component", "key", "n", "s", "sketch").alias("x"))
-            two = one.select("shingle", F.col("x").alias("y"))
-            pairs = one.join(two, (one["shingle"] == two["shingle"]) & F.expr(f"x.component < y.component and {near('x.', 'y.')} and {alike}")).select(F.col("x.key").alias("a"), F.col("y.key").alias("b"))
-        else:
-            pairs = parts.join(mixed_lists, "shingle").where(f"component != first.component and {near('', 'first.')}")
-            pairs = pairs.groupBy("key").agg(F.max_by("first.key", "first.common").alias("b")).select(F.col("key").alias("a"), "b")
-        found = _verified(pairs.distinct(), classes, percent).checkpoint()
-        links = links.union(found) if links else found
-        components = connected_components(links).checkpoint()
-        parts = listed.join(components, listed["key"] == components["node"], "left").select("shingle", "key", "n", "s", "common", F.coalesce("component", "key").alias("component"))
-
-    own = classes.select("key").join(components, F.col("key") == F.col("node"), "left").select("key", F.coalesce("component", "key").alias("component"))
-    smallest = able.join(own, "key").groupBy("component").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "block", "place")).alias("first"))
-    named = own.join(smallest, "component").select("key", "first")
+    components = connected_components(_verified(_centre_pairs(listed, near), classes, percent).checkpoint())
+    found = _verified(_pairs_left(listed, components, classes, near, percent), classes, percent)
+    joined = connected_components(found.select(F.col("from").alias("a"), F.col("to").alias("b")).distinct().checkpoint())
+
+    own = classes.select("key", "first").join(components.withColumnRenamed("node", "key"), "key", "left").withColumn("node", F.coalesce("component", "key")).drop("component")
+    own = own.join(joined, "node", "left").select("key", "first", F.coalesce("component", "node").alias("component"))
+    smallest = own.groupBy("component").agg(F.min("first").alias("first"))
+    named = own.select("key", "component").join(smallest, "component").select("key", "first")
     return sets.select("block", "place", "doc_id", "n_shingles", "key").join(named, "key", "left")
 
 
