@@ -2,8 +2,10 @@
 
 Encoding a word takes microseconds and texts repeat their words, so where the
 tokenizer treats words apart, each distinct word is encoded once and its ids
-are remembered in the worker process.  Upper case and a closing full stop or
-comma are taken off first where they make no difference to the tokenizer.
+are remembered in the worker process.  A closing full stop or comma is taken off
+first where it makes no difference to the tokenizer.  Where the tokenizer lowers
+its texts, so are words of plain letters, but no others: control tokens are told
+by their case, and a combining mark may join a small letter but not its capital.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +37,17 @@ class TextEncoder:
         self.end_id = end_id
         apart = [i for probe in PROBES for i in self._ids([probe])[0].tolist()]
         self.by_word = all(self._ids([gap.join(PROBES)])[0].tolist() == apart for gap in (" ", "\n", " \n "))
-        self.any_case = self.by_word and [i for probe in PROBES for i in self._ids([probe.lower()])[0].tolist()] == apart
+        self.any_case = self.by_word and self._lowers_letters()
         ends = [(word, mark) for word in ("a", "word", "it's", "tokens") for mark in (".", ",")]
         self.marks_apart = self.by_word and all(self._ids([word + mark])[0].tolist() == self._ids([f"{word} {mark}"])[0].tolist() for word, mark in ends)
         self.known: dict[str, bytes] = {}
 
+    def _lowers_letters(self) -> bool:
+        """Whether words of plain letters get the same ids in lower case."""
+        normalizer = self.tokenizer.normalizer
+        controls = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        return normalizer is not None and normalizer.normalize_str(ascii_letters) == ascii_letters.lower() and not any(c.isalpha() for c in controls)
+
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
@@ -69,14 +78,15 @@ class TextEncoder:
             texts = pc.fill_null(column.slice(first_row, CHUNK_ROWS), "")
             if self.by_word:
                 texts = pc.replace_substring(texts, "\n", " ")
-                if self.any_case:
-                    texts = pc.ascii_lower(texts)
                 if self.marks_apart:
                     texts = pc.replace_substring_regex(texts, r"([A-Za-z])([.,])( |$)", r"\1 \2\3")
                 lists = pc.split_pattern(texts, " ")
                 words = lists.flatten().dictionary_encode()
                 which = words.indices.to_numpy()
-                distinct = self._distinct(words.dictionary.to_pylist())
+                spelled = words.dictionary
+                if self.any_case:
+                    spelled = pc.if_else(pc.match_substring_regex(spelled, "^[A-Za-z]+$"), pc.ascii_lower(spelled), spelled)
+                distinct = self._distinct(spelled.to_pylist())
                 of_text = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy())
             else:
                 which = of_text = np.arange(len(texts))

@@ -14,6 +14,7 @@ from lexiscore.llm.token_store import encode_ids, ids_at, read_tokens, write_tok
 from lexiscore.session import scratch_path
 
 TEXTS = [None, "", " ", "Hello, wörld!\n\nIt's  42\tdays — ÉCOLE x y", "á ́b <|endoftext|> ΣΑΣ İ", "日本語 text", "same text", "same text", "lots of words " * 3000]
+TEXTS += ["<|ENDOFTEXT|> a <|EndOfText|>", "J\u030c H\u0331 T\u0308 W\u030a Y\u030a", "Plain PLAIN It's IT'S End."]
 
 
 def word_file():
