@@ -10,7 +10,9 @@ ATTRIBUTE = re.compile(r"(class|id|role|itemprop|aria-label|style|hidden)(?:\s*=
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("script style noscript template svg title iframe object canvas math textarea select head".split())
+PLAIN_TEXT = frozenset("script style title textarea".split())  # no tag counts in these but their own end, or the page's
+UNSEEN = frozenset("noscript template svg iframe object canvas math select".split())
+UNSEEN_TAG = re.compile(rf"<(/?)({'|'.join(sorted(UNSEEN))})(?=[\s/>])((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.IGNORECASE)
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 CLOSES_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 CLOSES_ITS_KIND = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -35,6 +37,20 @@ BIT = {name: 1 << i for i, name in enumerate(HINTS)}
 HINT_OF_TAG = {"nav": BIT["nav"], "menu": BIT["nav"], "header": BIT["head"], "footer": BIT["foot"], "aside": BIT["side"], "form": BIT["form"], "button": BIT["form"], "dialog": BIT["notice"], "article": BIT["content"], "main": BIT["content"]}
 
 
+def unseen_ends(html: str) -> dict[int, int]:
+    """Where each closed element of ``UNSEEN`` ends, by where it starts."""
+    ends: dict[int, int] = {}
+    begun: dict[str, list[int]] = {name: [] for name in UNSEEN}
+    for tag in UNSEEN_TAG.finditer(html):
+        starts = begun[tag[2].lower()]
+        if not tag[1]:
+            if not tag[3].endswith("/"):
+                starts.append(tag.start())
+        elif starts:
+            ends[starts.pop()] = tag.end()
+    return ends
+
+
 class Page:
     """Block elements in page order: parent, tag, depth, hints, text pieces and the end of each subtree.
 
@@ -52,7 +68,7 @@ class Page:
 
     def _read(self, html: str) -> None:
         stack, block, links, at = [0], 0, 0, 0
-        end = len(html)
+        end, ends = len(html), None
         while at < end:
             tag = TAG.search(html, at)
             text = html[at : tag.start() if tag else end]
@@ -79,11 +95,14 @@ class Page:
                     if self.tags[stack[k]] == name:
                         del stack[k:]
                         break
-            elif name in UNSEEN:
+            elif name in PLAIN_TEXT:
                 if not tag[3].endswith("/"):
-                    close = re.compile(rf"</{re.escape(name)}\s*>" + ("|(?=<body)" if name == "head" else ""), re.IGNORECASE).search(html, at)
+                    close = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(html, at)
                     at = close.end() if close else end
-            elif name not in VOID:
+            elif name in UNSEEN:
+                ends = unseen_ends(html) if ends is None else ends
+                at = ends.get(tag.start(), at)  # what follows an unclosed one belongs to the page
+            elif name not in VOID and name != "head":  # all that may stand in a head is unseen by itself
                 block, links = block + 1, 0
                 if name in CLOSES_PARAGRAPH and self.tags[stack[-1]] == "p":
                     stack.pop()

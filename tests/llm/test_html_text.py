@@ -21,6 +21,15 @@ def test_text_is_cleaned():
     assert extract([page], article_model()) == [f"A & B\n{PROSE}Bold next <line>\nUnclosed one."]
 
 
+def test_unclosed_elements_hide_no_text():
+    article = f"<article><h1>Title</h1><p>{PROSE}</p>%s<p>{PROSE}</p></article>"
+    whole = f"Title\n{PROSE.strip()}\n{PROSE.strip()}"
+    pages = [f"<html><head><title>x</title><meta charset=utf-8>{article % ''}"]
+    pages += [f"<body>{article % f'<{name}>'}<footer><{name}>unseen</{name}></footer>" for name in ("svg", "object", "canvas")]
+    pages += [f"<body>{article % '<svg><svg>unseen</svg>unseen</svg>'}", f"<body>{article % ''}<script>never closed <p>{PROSE}"]
+    assert extract(pages, article_model()) == [whole] * len(pages)
+
+
 def test_odd_pages(spark):
     rows = [(1, None, 1), (2, "", 1), (3, "<", 1), (4, "<html><body><article><p>" + PROSE * 2000, 1), (5, "<script>never closed", 1)]
     found = {r["page_id"]: r["text"] for r in extract_articles(spark.createDataFrame(rows, "page_id long, html string, TEXT int")).collect()}
