@@ -8,8 +8,10 @@ that share an anchor travel together as one stretch of text.
 Stretches around an anchor that differ are compared by a suffix sort.  Prefix
 hashes and a binary search give the common extension of two suffixes in a few
 steps, whatever their length, and a merge sort needs nothing else.  Suffixes that
-share a whole passage end up side by side; their bytes are compared as well, so
-a collision of hashes removes nothing.
+share a whole passage end up side by side; their bytes are compared as well, and
+so are those of stretches that occur again as a whole.  So a collision of hashes
+removes nothing, but for anchors in very many places, whose passages are compared
+by their hashes alone.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiscore.llm.arrow_text import mixed, prefix_hashes, span_hashes, spread
-from lexiscore.llm.exchange import ANSWER, QUESTION, SPEAKS, add_counts, answer_table, answers_to, block_texts, by_block, map_rows, pack, part_edges, questions, text_blocks, unpack
+from lexiscore.llm.exchange import ANSWER, QUESTION, SPEAKS, add_counts, answer_table, answers_to, asked_keys, block_texts, by_block, map_rows, pack, part_edges, questions, text_blocks, unpack
 from lexiscore.session import ensure_checkpoint_dir
 
 LENGTH = 200
@@ -144,6 +146,28 @@ def repeated_passages(data: np.ndarray, keys: np.ndarray, sizes: np.ndarray, bef
     return found
 
 
+def same_bytes(data: np.ndarray, a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether the ``sizes`` bytes from ``a`` on equal those from ``b`` on."""
+    same = np.ones(len(a), dtype=bool)
+    for part in np.array_split(np.arange(len(a)), int(sizes.sum()) // CHUNK + 1):
+        span, k = spread(sizes[part])
+        same[part[span[data[a[part][span] + k] != data[b[part][span] + k]]]] = False
+    return same
+
+
+def compare_copies(table: pa.Table) -> pa.Table:
+    """Answer each block which of its stretches occur again as a whole, byte by byte."""
+    distinct, first, which, edges = asked_keys(table)
+    values = [v.as_py() for v in table.column("values")]
+    counts, sizes = (np.concatenate([unpack(v[i], np.uint32) for v in values]).astype(np.int64) for i in (0, 1))
+    data = np.concatenate([unpack(v[2], np.uint8) for v in values])
+    begin, other = np.cumsum(sizes) - sizes, first[which]
+    same = sizes == sizes[other]
+    same &= same_bytes(data, begin, begin[other], np.where(same, sizes, 0))
+    times = np.bincount(which[same], counts[same], len(distinct))
+    return answer_table(table, (np.where(same, times[which], counts) > 1).astype(np.uint8), edges, [])
+
+
 def compare_stretches(table: pa.Table, length: int) -> pa.Table:
     """Answer each block which passages of its stretches also stand in another stretch.
 
@@ -200,7 +224,7 @@ def find_repeats(documents: DataFrame, text: str = "text", columns: list[str] |
             yield from questions(kind, row["block"], distinct, shards, counts.astype(np.uint32))
 
     def judged(own: Stretches, answers: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which stretches occur again as a whole, and which must be compared, by bytes or (crowded) by hashes."""
+        """Which stretches seem to occur again as a whole, and which must be compared, by bytes or (crowded) by hashes."""
         (_, at), (_, first, which) = np.unique(own.key, return_inverse=True), np.unique(own.whole, return_index=True, return_inverse=True)
         places = (answers_to(answers, "anchor", np.uint32) & ~SPEAKS)[at]
         found = answers_to(answers, "whole", np.uint32)[which]
@@ -208,7 +232,16 @@ def find_repeats(documents: DataFrame, text: str = "text", columns: list[str] |
         speaks = (found >= SPEAKS) & (first[which] == np.arange(len(which)))
         differ = np.flatnonzero(speaks & (places > times))
         by_bytes = differ[places[differ] <= crowded]
-        return times > 1, by_bytes[np.argsort(own.key[by_bytes], kind="stable")], differ[places[differ] > crowded]
+        return np.flatnonzero(times > 1), by_bytes[np.argsort(own.key[by_bytes], kind="stable")], differ[places[differ] > crowded]
+
+    def copies(data: np.ndarray, own: Stretches, again: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """One stretch for each hash, which of them each stretch belongs to, and whether it has the same bytes."""
+        _, first, which = np.unique(own.whole[again], return_index=True, return_inverse=True)
+        speakers = again[first]
+        other, sizes = speakers[which], own.end[again] - own.start[again]
+        same = sizes == own.end[other] - own.start[other]
+        same &= same_bytes(data, own.start[again], own.start[other], np.where(same & (again != other), sizes, 0))
+        return speakers, which, same
 
     def windows(data: np.ndarray, own: Stretches, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The passages of crowded stretches and their hashes."""
@@ -227,7 +260,16 @@ def find_repeats(documents: DataFrame, text: str = "text", columns: list[str] |
 
     def ask_again(row: dict) -> Iterator[dict]:
         data, _, own = read(row)
-        _, by_bytes, rest = judged(own, row["answers"])
+        again, by_bytes, rest = judged(own, row["answers"])
+        speakers, of, same = copies(data, own, again)
+        times = np.bincount(of[same], minlength=len(speakers)).astype(np.uint32)
+        for shard, (low, high) in enumerate(part_edges(own.whole[speakers], shards)):
+            if low < high:
+                which = speakers[low:high]
+                sizes = own.end[which] - own.start[which]
+                stretch, k = spread(sizes)
+                values = [times[low:high], sizes.astype(np.uint32), data[own.start[which][stretch] + k]]
+                yield {"kind": "copies", "shard": shard, "block": row["block"], "keys": pack(own.whole[which]), "values": [pack(v) for v in values]}
         for shard, (low, high) in enumerate(part_edges(own.key[by_bytes], shards)):
             if low < high:
                 which = by_bytes[low:high]
@@ -242,6 +284,8 @@ def find_repeats(documents: DataFrame, text: str = "text", columns: list[str] |
         data, ends, own = read(row)
         answers = row["answers"] or []
         again, by_bytes, rest = judged(own, answers)
+        _, of, same = copies(data, own, again)
+        again = again[same & (answers_to(answers, "copies", np.uint8) > 0)[of]]
         stretch, k = spread(own.end[by_bytes] - own.start[by_bytes] - length + 1)
         found = (own.start[by_bytes][stretch] + k)[answers_to(answers, "bytes", np.uint8) > 0]
         at, keys = windows(data, own, rest)
@@ -265,8 +309,9 @@ def find_repeats(documents: DataFrame, text: str = "text", columns: list[str] |
     counted = map_rows(blocks, ask, QUESTION).groupBy("kind", "shard").applyInArrow(add_counts, ANSWER).checkpoint()
     asked = map_rows(blocks.join(by_block(counted), "block"), ask_again, QUESTION).checkpoint()
     compared = asked.where("kind = 'bytes'").groupBy("kind", "shard").applyInArrow(lambda table: compare_stretches(table, length), ANSWER)
+    copied = asked.where("kind = 'copies'").groupBy("kind", "shard").applyInArrow(compare_copies, ANSWER)
     crowds = asked.where("kind = 'hash'").groupBy("kind", "shard").applyInArrow(add_counts, ANSWER)
-    answers = by_block(counted.union(compared).union(crowds))
+    answers = by_block(counted.union(compared).union(copied).union(crowds))
     kinds = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in plain.schema[1:])
     out = map_rows(blocks.join(answers, "block", "left"), take_out, f"{kinds}row int, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}")
     return out.select(*plain.columns[1:], *new).toDF(*columns, *new)

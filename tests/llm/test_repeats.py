@@ -45,6 +45,19 @@ def test_removal_equals_a_full_search(spark, crowded):
     assert len(found) == len(rows) and got == plain_removal(rows)
 
 
+def test_equal_hashes_remove_nothing(spark):
+    # made-up texts: polynomial hashes modulo 2**64 can't tell a Thue-Morse word from its inverse
+    word = "".join("ab"[k.bit_count() % 2] for k in range(1024))
+    inverse = word.translate(str.maketrans("ab", "ba"))
+    rng = random.Random(4)
+    starts = ["".join(rng.choices("cdefgh", k=76)) for _ in range(12)]
+    rows = [(2 * i + k, start + end) for i, start in enumerate(starts) for k, end in enumerate((word, inverse))]
+    rows += [(100, "copy" * 275), (101, "copy" * 275)]
+    for parts in (1, 5):
+        found = find_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(parts), length=1100, anchor=16).collect()
+        assert {r["doc_id"]: r["n_removed"] for r in found} == {i: 1100 * (i >= 100) for i, _ in rows}
+
+
 def test_documents_keep_their_columns(spark):
     passage = "a passage that is longer than two hundred bytes, é, " * 5
     rows = [(1, "before " + passage, "x", 3), (2, passage + " after", None, None), (3, None, "z", 1), (4, "clean", "z", 1)]
