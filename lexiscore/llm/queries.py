@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiscore.llm import contamination, html_text, jaccard, katz, language, nearest, packing, repeats, sharding, token_store
+from lexiscore.llm import contamination, html_text, jaccard, katz, language, merkle, nearest, packing, repeats, sharding, token_store
 from lexiscore.session import scratch_path
 
 END_ID = 1
@@ -96,3 +96,28 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What stays of each document without the 200-byte passages that occur more than once."""
     found = repeats.find_repeats(_table(spark, sf_dir, "documents"), columns=["doc_id"])
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def dataset_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Prove every document against a manifest of the table, after a copy that lost the line ends of every second text.
+
+    The copy stands for a careless transfer: where the document id has an even
+    CRC-32, it has no ``\\n`` left.  Documents that differ must fail their proof.
+    """
+    documents = _table(spark, sf_dir, "documents")
+    lossy = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    copied = F.when(lossy, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    digest = lambda text: merkle.row_digest("doc_id", "source", "lang", "n_chars", text)
+    rows = documents.select("doc_id", "source", digest("text").alias("digest"), digest(copied).alias("copied_digest"))
+    path = scratch_path(spark, "manifest")
+    merkle.write_manifest(rows, path, group="source", key="doc_id", digest="digest")
+    proofs = merkle.read_proofs(spark, path).withColumn("folded_root", merkle.folded_root("copied_digest"))
+    return proofs.select(
+        F.col("key").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        merkle.proof_digest().alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
