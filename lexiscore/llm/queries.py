@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiscore.llm import contamination, html_text, jaccard, katz, language, merkle, nearest, packing, repeats, sharding, token_store
+from lexiscore.llm import contamination, html_text, jaccard, katz, language, merkle, nearest, packing, repeats, sharding, token_store, top_products
 from lexiscore.session import scratch_path
 
 END_ID = 1
@@ -121,3 +121,8 @@ def dataset_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
         "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def largest_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five vectors with the largest inner products with every vector whose id is divisible by 50."""
+    return top_products.largest_products(_table(spark, sf_dir, "embeddings"), "vec_id % 50 = 0")
