@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiscore.llm import contamination, html_text, jaccard, katz, language, merkle, nearest, packing, repeats, sharding, token_store, top_products
+from lexiscore.llm import alignment, contamination, html_text, jaccard, katz, language, merkle, nearest, packing, repeats, sharding, token_store, top_products
 from lexiscore.session import scratch_path
 
 END_ID = 1
@@ -126,3 +126,9 @@ def dataset_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def largest_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five vectors with the largest inner products with every vector whose id is divisible by 50."""
     return top_products.largest_products(_table(spark, sf_dir, "embeddings"), "vec_id % 50 = 0")
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary fit together in each document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.align_texts(_table(spark, sf_dir, "documents"), *files)
