@@ -6,17 +6,15 @@ token of each with the same bytes.  For these, a precomputed array maps each id
 the first tokenizer to the second's, and counting them takes one vector as long as
 the vocabulary.  Only the links of other groups are shuffled as pairs of ids.
 
-Neither tokenizer joins letters across a space that follows a word, so texts are
-cut there, and each distinct stretch is encoded and aligned once.
+Every text is encoded once; its links are stored until all are counted.
 """
 
 from __future__ import annotations
 
-import os
+import json
 from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,30 +22,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from lexiscore.llm.arrow_text import spread, text_chunks
-from lexiscore.session import checked_broadcast, ensure_checkpoint_dir
+from lexiscore.llm.arrow_text import CHUNK_BYTES
+from lexiscore.session import checked_broadcast, ensure_checkpoint_dir, scratch_path
 
-REMEMBERED = 200_000
-REMEMBERED_LENGTH = 60  # characters; longer stretches hardly repeat
 SPACE = "▁"  # stands for a space in the second vocabulary
-# the first bytes of characters among which Unicode has white space: U+0080, U+1680, U+2000, U+2040 and U+3000 onwards
-NEAR_WHITE_SPACE = np.array([0xC2, 0xE19A, 0xE280, 0xE281, 0xE380])
-
-
-class Stretch(NamedTuple):
-    """The alignment of a stretch of text; ``same`` is false if the tokens don't spell it."""
-
-    same: bool
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    links: bytes  # the linked ids of the groups in turn, a and b
-
-
-NOT_SAME = Stretch(False, 0, 0, 0, "", b"")
+# how a byte-level tokenizer cuts a text before it joins bytes
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+LONG_TEXT = 500_000  # characters; the faster library of the two gives up on white space twice as long
+LOW = 2**32 - 1
+ALIGNED = "row long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, mapped array<int>, others array<long>"
 
 
 def byte_of_character() -> dict[str, int]:
@@ -58,95 +44,70 @@ def byte_of_character() -> dict[str, int]:
 
 
 class Aligner:
-    """Encodes with a byte-level tokenizer (a) and a sentencepiece model (b) and aligns their tokens."""
+    """Encodes with a byte-level vocabulary (a, a ``tokenizers`` file) and a sentencepiece model (b), and aligns their tokens."""
 
     def __init__(self, path_a: str, path_b: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-        self.a, self.b = Tokenizer.from_file(path_a), SentencePieceProcessor(model_file=path_b)
-        self.a.encode_special_tokens = True
+        with open(path_a, encoding="utf-8") as file:
+            vocabulary = json.load(file)["model"]["vocab"]
         code = byte_of_character()
-        control = self.a.get_added_tokens_decoder()
-        names = {i: token for token, i in self.a.get_vocab().items()}
-        self.bytes_a = [b"" if i in control else bytes(code[c] for c in names[i]) for i in range(len(names))]
+        ranks = {bytes(code[c] for c in token): i for token, i in vocabulary.items()}  # ids follow the order of the merges
+        self.a = Encoding("a", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.a_of_long = Tokenizer.from_file(path_a)
+        self.a_of_long.encode_special_tokens = True
+        self.b = SentencePieceProcessor(model_file=path_b)
+        bytes_a = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            bytes_a[i] = token
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.bytes_b = [b"" if self.b.is_control(i) or self.b.is_unknown(i) else bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
-        ids = {x: i for i, x in enumerate(self.bytes_b) if x and self.b.is_byte(i)} | {x: i for i, x in enumerate(self.bytes_b) if x and not self.b.is_byte(i)}
-        self.same_bytes = np.array([ids.get(x, -1) for x in self.bytes_a], dtype=np.int64)
-        self.cuts = not any(SPACE in p.lstrip(SPACE) for p in pieces)
-        self.known: dict[str, Stretch] = {}
-
-    def _align(self, text: str, a: list[int], b: list[int]) -> Stretch:
-        spelled = text.encode()
-        if b"".join([self.bytes_a[i] for i in a]) != spelled or b"".join([self.bytes_b[i] for i in b]) != spelled:
-            return NOT_SAME
-        groups, links = [], []
-        from_a = from_b = at_b = end_a = end_b = 0
-        for at_a, token in enumerate(a, 1):
-            end_a += len(self.bytes_a[token])
-            while end_b < end_a:
-                end_b += len(self.bytes_b[b[at_b]])
-                at_b += 1
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[from_a:at_a]))}|{','.join(map(str, b[from_b:at_b]))}")
-                links += [token, b[at_b - 1]]
-                from_a, from_b = at_a, at_b
-        return Stretch(True, len(a), len(b), len(groups), ";".join(groups), np.array(links, dtype=np.uint32).tobytes())
-
-    def stretches(self, texts: list[str]) -> list[Stretch]:
-        """The alignment of each text, which begins with a space that the second tokenizer adds by itself."""
-        new = [t for t in texts if t not in self.known]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-            new = texts
-        encoded = self.a.encode_batch(new, add_special_tokens=False)
-        ids_b = self.b.encode([t[1:] if t != " " else "a " for t in new], num_threads=1)
-        found = {t: self._align(t, a.ids, b if t != " " else b[1:]) for t, a, b in zip(new, encoded, ids_b, strict=True)}
-        out = [found.get(t) or self.known[t] for t in texts]
-        self.known.update((t, s) for t, s in found.items() if len(t) <= REMEMBERED_LENGTH)
-        return out
-
-    def chunks(self, column: pa.Array) -> Iterator[Chunk]:
-        """The alignment of a text column, some rows at a time."""
-        texts = pc.binary_join_element_wise(" ", pc.fill_null(column, ""), "")
-        for _, _, data, offsets in text_chunks(texts):
-            starts = offsets[:-1]
-            if self.cuts:
-                space = np.flatnonzero(data == 32)
-                space = space[~np.isin(space, starts)]
-                last, before, first = (data[np.maximum(space - k, 0)].astype(np.int64) for k in (1, 2, 3))
-                after_word = (last > 32) & ((last < 128) | ~(np.isin(before, NEAR_WHITE_SPACE) | np.isin(first * 256 + before, NEAR_WHITE_SPACE)))
-                starts = np.union1d(starts, space[after_word])
-            edges = np.append(starts, len(data)).astype(np.int32)
-            cut = pa.StringArray.from_buffers(len(starts), pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()
-            yield Chunk(self.stretches(cut.dictionary.to_pylist()), cut.indices.to_numpy(), np.searchsorted(starts, offsets), np.diff(offsets) > 1)
-
-
-class Chunk:
-    """The stretches of some texts: the distinct ones, which one each is, and where each text's begin."""
-
-    def __init__(self, distinct: list[Stretch], which: np.ndarray, first: np.ndarray, filled: np.ndarray) -> None:
-        same = np.array([s.same for s in distinct])
-        self.good = filled & np.logical_and.reduceat(same[which], first[:-1])  # the texts that both tokenizers spell
-        self.distinct, self.which, self.first = distinct, which, first
-        self.of_text = np.repeat(np.arange(len(filled)), np.diff(first))
-        self.flat = np.frombuffer(b"".join([s.links for s in distinct]), dtype=np.uint32).astype(np.int64).reshape(-1, 2)
-        self.n_links = np.array([s.n_groups for s in distinct])
-
-    def total(self, values: np.ndarray) -> np.ndarray:
-        """Sums over each text of the values of its distinct stretches; 0 for texts that don't count."""
-        return np.where(self.good, np.add.reduceat(values[self.which], self.first[:-1]), 0)
-
-    def sums(self, of_links: np.ndarray) -> np.ndarray:
-        """Sums over each text of a value of each link."""
-        ends = np.cumsum(self.n_links)
-        before = np.concatenate([[0], np.cumsum(of_links)])
-        return self.total(before[ends] - before[ends - self.n_links])
-
-    def group_digests(self) -> list[str]:
-        """The digest of each text's groups."""
-        groups = pa.array([s.groups for s in self.distinct], pa.string()).take(pa.array(self.which))
-        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(self.first, pa.int32()), groups), ";")
-        return [sha256(g.encode()).hexdigest() if good else "" for g, good in zip(joined.to_pylist(), self.good, strict=True)]
+        plain = [not (self.b.is_control(i) or self.b.is_unknown(i) or self.b.is_byte(i)) for i in range(len(pieces))]
+        self.bytes_b = [p.replace(SPACE, " ").encode() if plain[i] else bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else b"" for i, p in enumerate(pieces)]
+        ids = {x: i for i, x in enumerate(self.bytes_b) if x and not plain[i]} | {x: i for i, x in enumerate(self.bytes_b) if plain[i]}
+        self.same_bytes = np.array([ids.get(x, -1) for x in bytes_a], dtype=np.int64)
+        self.lengths_a, self.lengths_b = (np.array([len(x) for x in table]) for table in (bytes_a, self.bytes_b))
+        self.size = max(len(bytes_a), len(pieces))
+        self.written = pa.array([f"{i}{mark}" for mark in ",|;" for i in range(self.size)])
+
+    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
+        """The tokens of both for a text after a space, which the second adds by itself; none unless both spell it."""
+        if text:
+            a = self.a.encode_ordinary(f" {text}") if len(text) < LONG_TEXT else self.a_of_long.encode(f" {text}", add_special_tokens=False).ids
+            b = self.b.encode(text)
+            if b"".join(map(self.bytes_b.__getitem__, b)) == f" {text}".encode():
+                return a, b
+        return [], []
+
+    def align(self, texts: list[str | None]) -> dict[str, pa.Array]:
+        """The groups and links of each text."""
+        ids = [self.encode(text) for text in texts]
+        n_a, n_b = (np.array([len(x[k]) for x in ids]) for k in (0, 1))
+        a, b = (np.array([i for x in ids for i in x[k]], dtype=np.int64) for k in (0, 1))
+        ends_a, ends_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
+        is_end = np.zeros((2, (ends_a[-1] if len(a) else 0) + 1), dtype=bool)
+        is_end[0, ends_a], is_end[1, ends_b] = True, True
+        closes_a, closes_b = is_end[1, ends_a], is_end[0, ends_b]
+        last_a, last_b = np.flatnonzero(closes_a), np.flatnonzero(closes_b)
+
+        # the groups as text, each with its tokens of a, then those of b
+        group_a, group_b = np.cumsum(closes_a) - closes_a, np.cumsum(closes_b) - closes_b
+        order = np.empty(len(a) + len(b), dtype=np.int64)
+        order[np.arange(len(a)) + np.append(0, last_b + 1)[group_a]] = a + self.size * closes_a
+        order[np.arange(len(b)) + last_a[group_b] + 1] = b + 2 * self.size * closes_b
+        lists = lambda counts, values: pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), values)
+        groups = pc.binary_join(lists(n_a + n_b, self.written.take(pa.array(order))), "")
+        digests = [sha256(g[:-1].encode()).hexdigest() if g else "" for g in groups.to_pylist()]
+
+        link_a, link_b = a[last_a], b[last_b]
+        text = np.repeat(np.arange(len(texts)), n_a)[last_a]
+        mapped = self.same_bytes[link_a] == link_b
+        count = lambda which: np.bincount(text[which], minlength=len(texts))
+        return {
+            "n_a": pa.array(n_a, pa.int64()),
+            "n_b": pa.array(n_b, pa.int64()),
+            "n_groups": pa.array(count(slice(None)), pa.int64()),
+            "groups_sha256": pa.array(digests, pa.string()),
+            "mapped": lists(count(mapped), pa.array(link_a[mapped], pa.int32())),
+            "others": lists(count(~mapped), pa.array((link_a << 32 | link_b)[~mapped])),
+        }
 
 
 @cache
@@ -155,55 +116,61 @@ def aligner(path_a: str, path_b: str) -> Aligner:
     return Aligner(path_a, path_b)
 
 
-def _pairs(links: np.ndarray) -> np.ndarray:
-    return links[:, 0] << 32 | links[:, 1]
-
-
-def _count(texts: DataFrame, path_a: str, path_b: str) -> tuple[np.ndarray, np.ndarray, DataFrame]:
-    """How often each id of the first tokenizer meets the one of the same bytes, the highest count of each
-    id of the second, and the other links: ``pair`` (both ids in one number), ``n`` and ``best``."""
+def _aligned(rows: DataFrame, path_a: str, path_b: str) -> DataFrame:
+    """Align every text (columns ``doc_id`` and ``text``) and store the links; repeated rows stay apart by their ``row``."""
+    spark = rows.sparkSession
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = aligner(path_a, path_b)
-        mapped = np.zeros(len(own.same_bytes), dtype=np.int64)
-        rows = lambda a, pair, n: pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (a, pair, n)], names=["a_id", "pair", "n"])
         for batch in batches:
-            for chunk in own.chunks(batch.column(0)):
-                times = np.bincount(chunk.which[chunk.good[chunk.of_text]], minlength=len(chunk.distinct))
-                times = np.repeat(times, chunk.n_links)
-                regular = own.same_bytes[chunk.flat[:, 0]] == chunk.flat[:, 1]
-                np.add.at(mapped, chunk.flat[regular, 0], times[regular])
-                pairs, which = np.unique(_pairs(chunk.flat[~regular]), return_inverse=True)
-                n = np.bincount(which, times[~regular], len(pairs)).astype(np.int64)
-                yield rows([None] * np.count_nonzero(n), pairs[n > 0], n[n > 0])
-        met = np.flatnonzero(mapped)
-        yield rows(met, [None] * len(met), mapped[met])
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy())
+            edges = np.flatnonzero(np.diff(sizes // CHUNK_BYTES, prepend=0)).tolist()
+            for start, end in zip([0, *edges], [*edges, batch.num_rows], strict=True):
+                if start < end:
+                    part = batch.slice(start, end - start)
+                    found = own.align(part.column("text").to_pylist())
+                    yield pa.RecordBatch.from_arrays([part.column("row"), part.column("doc_id"), *found.values()], names=["row", "doc_id", *found])
 
-    own = aligner(path_a, path_b)
-    counted = texts.mapInArrow(run, "a_id long, pair long, n long").checkpoint()
-    mapped = np.zeros(len(own.same_bytes), dtype=np.int64)
-    for row in counted.where("a_id is not null").groupBy("a_id").agg(F.sum("n").alias("n")).collect():  # at most the first vocabulary
+    path = scratch_path(spark, "aligned")
+    rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(run, ALIGNED).write.parquet(path)
+    return spark.read.schema(ALIGNED).parquet(path)
+
+
+def _counted(aligned: DataFrame, same_bytes: np.ndarray, size_b: int) -> tuple[np.ndarray, np.ndarray, DataFrame]:
+    """How often each id of the first tokenizer is linked to that of the same bytes, the highest count of
+    each id of the second, and the other links: ``pair`` (both ids in one number), ``n`` and ``best``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(same_bytes), dtype=np.int64)
+        for batch in batches:
+            total += np.bincount(batch.column(0).flatten().to_numpy(), minlength=len(total))
+        met = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(total[met])], names=["a_id", "n"])
+
+    mapped, highest = np.zeros(len(same_bytes), dtype=np.int64), np.zeros(size_b, dtype=np.int64)
+    totals = aligned.select("mapped").mapInArrow(count, "a_id long, n long").groupBy("a_id").agg(F.sum("n").alias("n"))
+    for row in totals.collect():  # at most the first vocabulary
         mapped[row["a_id"]] = row["n"]
-    others = counted.where("pair is not null").groupBy("pair").agg(F.sum("n").alias("n")).checkpoint()
-    highest = np.zeros(len(own.bytes_b), dtype=np.int64)
     met = np.flatnonzero(mapped)
-    np.maximum.at(highest, own.same_bytes[met], mapped[met])
-    b_id = F.col("pair").bitwiseAND(2**32 - 1).cast("int")
-    for row in others.groupBy(b_id.alias("b_id")).agg(F.max("n").alias("n")).collect():  # at most the second vocabulary
+    np.maximum.at(highest, same_bytes[met], mapped[met])
+    others = aligned.select(F.explode("others").alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    b_id = F.col("pair").bitwiseAND(LOW).cast("int").alias("b_id")
+    for row in others.groupBy(b_id).agg(F.max("n").alias("n")).collect():  # at most the second vocabulary
         highest[row["b_id"]] = max(highest[row["b_id"]], row["n"])
-    of_b = texts.sparkSession.createDataFrame([(int(i), int(highest[i])) for i in np.flatnonzero(highest)], "b_id int, highest long")
-    best = others.withColumn("b_id", b_id).join(F.broadcast(of_b), "b_id")
+    of_b = aligned.sparkSession.createDataFrame([(int(i), int(highest[i])) for i in np.flatnonzero(highest)], "b_id int, highest long")
+    best = others.select("pair", "n", b_id).join(F.broadcast(of_b), "b_id")
     return mapped, highest, best.select("pair", "n", (F.col("n") == F.col("highest")).alias("best"))
 
 
 def count_links(documents: DataFrame, path_a: str, path_b: str, text: str = "text") -> DataFrame:
     """How often tokens of both tokenizers are linked: ``a_id``, ``b_id``, ``n``, and ``best`` for the highest counts of a ``b_id``."""
     ensure_checkpoint_dir(documents.sparkSession)
-    mapped, highest, others = _count(documents.select(F.col(text)), path_a, path_b)
-    same = aligner(path_a, path_b).same_bytes
-    rows = [(int(a), int(same[a]), int(mapped[a]), bool(mapped[a] == highest[same[a]])) for a in np.flatnonzero(mapped)]
+    own = aligner(path_a, path_b)
+    aligned = _aligned(documents.select(F.lit(0).cast("long").alias("doc_id"), F.col(text).alias("text")), path_a, path_b)
+    mapped, highest, others = _counted(aligned, own.same_bytes, len(own.bytes_b))
+    rows = [(int(a), int(b), int(mapped[a]), bool(mapped[a] == highest[b])) for a in np.flatnonzero(mapped) for b in [own.same_bytes[a]]]
     regular = documents.sparkSession.createDataFrame(rows, "a_id int, b_id int, n long, best boolean")
-    return regular.unionByName(others.select(F.shiftright("pair", 32).cast("int").alias("a_id"), F.col("pair").bitwiseAND(2**32 - 1).cast("int").alias("b_id"), "n", "best"))
+    return regular.unionByName(others.select(F.shiftright("pair", 32).cast("int").alias("a_id"), F.col("pair").bitwiseAND(LOW).cast("int").alias("b_id"), "n", "best"))
 
 
 def align_texts(documents: DataFrame, path_a: str, path_b: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -216,32 +183,21 @@ def align_texts(documents: DataFrame, path_a: str, path_b: str, doc_id: str = "d
     tokenizers have no tokens: zeros and an empty digest.  Repeated rows stay apart.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    mapped, highest, others = _count(rows.select("text"), path_a, path_b)
-    schema = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string, others array<long>"
+    own = aligner(path_a, path_b)
+    aligned = _aligned(documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")), path_a, path_b)
+    mapped, highest, others = _counted(aligned, own.same_bytes, len(own.bytes_b))
+    is_best = mapped == highest[own.same_bytes]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = aligner(path_a, path_b)
-        is_best = mapped == highest[own.same_bytes]
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row = 0
-            for chunk in own.chunks(batch.column(2)):
-                a_id = chunk.flat[:, 0]
-                regular = own.same_bytes[a_id] == chunk.flat[:, 1]
-                n_others = np.bincount(np.repeat(np.arange(len(chunk.distinct)), chunk.n_links)[~regular], minlength=len(chunk.distinct))
-                used = chunk.which[chunk.good[chunk.of_text]]
-                k, place = spread(n_others[used])
-                pairs = _pairs(chunk.flat[~regular])[(np.cumsum(n_others) - n_others)[used][k] + place]
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(chunk.total(n_others))]), pa.int32()), pa.array(pairs))
-                numbers = [chunk.total(np.array([s[i] for s in chunk.distinct], dtype=np.int64)) for i in (1, 2, 3, 3)]
-                numbers += [chunk.sums(regular & is_best[a_id]), chunk.sums(np.where(regular, mapped[a_id], 0))]
-                n = len(chunk.good)
-                ids = [batch.column(i).slice(row, n) for i in (0, 1)]
-                yield pa.RecordBatch.from_arrays([*ids, *map(pa.array, numbers), pa.array(chunk.group_digests(), pa.string()), lists], names=[c.split()[0] for c in schema.split(", ")])
-                row += n
-
-    found = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(run, schema).checkpoint()
-    looked_up = found.select("row", F.explode("others").alias("pair")).join(checked_broadcast(others), "pair")
-    more = looked_up.groupBy("row").agg(F.sum("n").alias("more_sum"), F.count_if("best").alias("more_best"))
+            lists = batch.column("mapped")
+            ids, ends = lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+            sums = [pa.array(np.diff(np.append(0, np.cumsum(values[ids]))[ends])) for values in (is_best.astype(np.int64), mapped)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *sums], names=[*batch.schema.names[:-1], "n_best", "count_sum"])
+
+    columns = ["row", "doc_id", "n_a", "n_b", "n_groups", "groups_sha256"]
+    found = aligned.select(*columns, "mapped").mapInArrow(look_up, ALIGNED.split(", mapped")[0] + ", n_best long, count_sum long")
+    more = aligned.select("row", F.explode("others").alias("pair")).join(checked_broadcast(others), "pair")
+    more = more.groupBy("row").agg(F.sum("n").alias("more_sum"), F.count_if("best").alias("more_best"))
     plus = lambda column, more: (F.col(column) + F.coalesce(more, F.lit(0))).alias(column)
-    return found.join(more, "row", "left").select("doc_id", "n_a", "n_b", "n_groups", "n_links", plus("n_best", "more_best"), plus("count_sum", "more_sum"), "groups_sha256")
+    return found.join(more, "row", "left").select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), plus("n_best", "more_best"), plus("count_sum", "more_sum"), "groups_sha256")
