@@ -69,6 +69,15 @@ REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
+READER_SCHEMA = T.StructType(
+    [
+        T.StructField("label_id", T.LongType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("gold", T.StringType()),
+        T.StructField("held_out", T.BooleanType()),
+    ]
+)
+
 LEMMA_SCHEMA = T.StructType([T.StructField("lemma", T.StringType()), T.StructField("form", T.StringType())])
 
 LEXICON_SCHEMA = T.StructType(
@@ -88,6 +97,7 @@ SCHEMAS = {
     "labelled_posts": LABELLED_SCHEMA,
     "scored_history": HISTORY_SCHEMA,
     "search_requests": REQUESTS_SCHEMA,
+    "reader_labels": READER_SCHEMA,
     "lemma_forms": LEMMA_SCHEMA,
     "lexicon_entries": LEXICON_SCHEMA,
     "stop_terms": STOP_SCHEMA,
@@ -129,6 +139,10 @@ class Tables:
     def requests(self) -> DataFrame:
         return self.read("search_requests")
 
+    @property
+    def reader_labels(self) -> DataFrame:
+        return self.read("reader_labels")
+
     @property
     def lemmas(self) -> DataFrame:
         return self.read("lemma_forms")
