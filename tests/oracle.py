@@ -15,6 +15,7 @@ TABLES = (
     "labelled_posts",
     "scored_history",
     "search_requests",
+    "reader_labels",
     "lemma_forms",
     "lexicon_entries",
     "stop_terms",
