@@ -4,14 +4,17 @@
              --stop-words PATH --out DIR [--run-date YYYY-MM-DD]
     evaluate --partitions N COMPARISON
     prepare  INPUT_CSV OUT_DIR NAME
-    collect  --tables DIR --out DIR
+    collect  QUERY [COUNT] --tables DIR --out DIR [--lang LANG] [--run-date YYYY-MM-DD]
+    collect  --requests --tables DIR --out DIR
 
 ``--posts`` is a plain post file (one post per line) or, for a path ending in
 ``.parquet``, an archive of post objects.  Dictionaries ending in ``.parquet``
 are read as tables; otherwise the lemma table is tab-separated (lemma, form),
 the lexicon ';'-separated (kind, polarity, magnitude, lemma) and the stop
 words one per line.  Only a case-insensitive ``true`` test flag selects test
-mode, which needs ``--labels`` (tab-separated text and label).
+mode, which needs ``--labels`` (tab-separated text and label).  ``collect`` adds the
+COUNT (10) newest posts that have every word of QUERY to the day's file; with
+``--requests`` it serves all searches of the ``search_requests`` table instead.
 """
 
 from __future__ import annotations
@@ -23,9 +26,9 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from lexiscore.operators import evaluation, posts
-from lexiscore.plans import labelled, scoring, search
+from lexiscore.plans import labelled, scoring, search, typed_search
 from lexiscore.sources import files, sinks
-from lexiscore.sources.tables import ARCHIVE_SCHEMA, LEMMA_SCHEMA, LEXICON_SCHEMA, STOP_SCHEMA
+from lexiscore.sources.tables import ARCHIVE_SCHEMA, LEMMA_SCHEMA, LEXICON_SCHEMA, STOP_SCHEMA, Tables
 
 
 def _table_or(spark: SparkSession, path: str, schema, reader) -> DataFrame:
@@ -83,9 +86,16 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("out_dir")
     p.add_argument("name")
     c = sub.add_parser("collect")
+    c.add_argument("query", nargs="?")
+    c.add_argument("count", nargs="?", type=int, default=search.DEFAULT_COUNT)
+    c.add_argument("--requests", action="store_true")
+    c.add_argument("--lang", default=search.DEFAULT_LANG)
+    c.add_argument("--run-date", type=dt.date.fromisoformat, default=dt.date.today())
     c.add_argument("--tables", required=True)
     c.add_argument("--out", required=True)
     a = parser.parse_args(argv)
+    if a.job == "collect" and not a.requests and not (a.query or "").split():
+        parser.error("collect needs a query")
     spark = SparkSession.builder.appName(f"lexiscore {a.job}").getOrCreate()
     if a.job == "score":
         print(score(spark, a))
@@ -94,8 +104,10 @@ def main(argv: list[str] | None = None) -> None:
     elif a.job == "prepare":
         raw = files.read_labelled_csv(spark, a.input)
         labelled.run_preparation(raw, a.out_dir, a.name)
-    elif a.job == "collect":
+    elif a.requests:
         search.run_collection(spark, a.tables, a.out)
+    else:
+        print(typed_search.collect_query(Tables(spark, a.tables).archive, a.query, a.out, a.run_date, a.count, a.lang))
 
 
 if __name__ == "__main__":

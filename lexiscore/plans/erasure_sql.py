@@ -1,13 +1,17 @@
 """DuckDB statement of the texts that are left after erasing authors."""
 
-ERASE_AUTHORS_SQL = r"""
+from __future__ import annotations
+
+from lexiscore.plans.scoring_sql import POST_TEXT_EXPR, WS
+
+_TRIMMED = f"regexp_replace(text, '^[{WS}]+|[{WS}]+$', '', 'g')"
+
+ERASE_AUTHORS_SQL = f"""
 WITH rows AS (
-    SELECT translate(coalesce(retweeted_status.full_text, full_text), chr(13) || chr(10) || chr(9) || '\"', '    ') AS text,
-           coalesce(author_id % 50 = 0, false) OR coalesce(retweeted_status.author_id % 50 = 0, false) AS erased
+    SELECT {POST_TEXT_EXPR} AS text, coalesce(author_id % 50 = 0, false) OR coalesce(retweeted_status.author_id % 50 = 0, false) AS erased
     FROM post_archive
 ),
-marked AS (SELECT *, regexp_replace(text, '^[\s\x{85}\p{Z}\x0b\x1c-\x1f]+|[\s\x{85}\p{Z}\x0b\x1c-\x1f]+$', '', 'g') AS trimmed FROM rows),
-gone AS (SELECT trimmed FROM marked WHERE trimmed IS NOT NULL GROUP BY trimmed HAVING bool_and(erased)),
+gone AS (SELECT {_TRIMMED} AS trimmed FROM rows WHERE text IS NOT NULL GROUP BY 1 HAVING bool_and(erased)),
 others AS (
     SELECT 'post_labels' AS table_name, text FROM post_labels
     UNION ALL SELECT 'scored_history', text FROM scored_history
@@ -16,8 +20,7 @@ others AS (
 kept AS (
     SELECT 'post_archive' AS table_name, text FROM rows WHERE NOT erased
     UNION ALL
-    SELECT table_name, text FROM others
-    WHERE text IS NULL OR regexp_replace(text, '^[\s\x{85}\p{Z}\x0b\x1c-\x1f]+|[\s\x{85}\p{Z}\x0b\x1c-\x1f]+$', '', 'g') NOT IN (SELECT trimmed FROM gone)
+    SELECT table_name, text FROM others WHERE text IS NULL OR {_TRIMMED} NOT IN (SELECT trimmed FROM gone)
 )
 SELECT table_name, text, count(*) AS n_rows FROM kept GROUP BY table_name, text
 """
