@@ -30,7 +30,7 @@ from lexiscore.session import ensure_checkpoint_dir
 LENGTH = 200
 ANCHOR = 64
 CROWDED = 5_000  # places of one anchor beyond which its passages are compared by their hashes, over all table parts
-CHUNK = 1 << 20
+CHUNK = 1 << 18  # bytes of text hashed at a time; the hashes take some sixty times as much
 
 
 def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
@@ -43,6 +43,12 @@ def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
     return x
 
 
+def whole_characters(data: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    """The bytes of all UTF-8 characters of which some bytes are ``cut``, so that the rest can't join into others."""
+    begins = data & 0xC0 != 0x80
+    return np.logical_or.reduceat(cut, np.flatnonzero(begins))[np.cumsum(begins) - 1]
+
+
 class Stretches:
     """Runs of passages in one text that have the same anchor.
 
@@ -303,8 +309,10 @@ def find_repeats(documents: DataFrame, text: str = "text", columns: list[str] |
             cut = gone[low:high]
             n = int(np.count_nonzero(cut))
             spans = int(cut[0]) + int((cut[1:] & ~cut[:-1]).sum()) if n else 0
+            if n and as_text:
+                cut = whole_characters(data[low:high], cut)
             kept = (data[low:high][~cut] if n else data[low:high]).tobytes()
-            yield other | {"n_bytes": high - low, "n_removed": n, "n_spans": spans, "kept": kept.decode(errors="ignore") if as_text else kept}
+            yield other | {"n_bytes": high - low, "n_removed": n, "n_spans": spans, "kept": kept.decode() if as_text else kept}
 
     counted = map_rows(blocks, ask, QUESTION).groupBy("kind", "shard").applyInArrow(add_counts, ANSWER).checkpoint()
     asked = map_rows(blocks.join(by_block(counted), "block"), ask_again, QUESTION).checkpoint()

@@ -66,3 +66,11 @@ def test_documents_keep_their_columns(spark):
     assert kept.columns == frame.columns
     assert {r["doc_id"]: (r["text"].strip(), r["lang"], r["n_bytes"]) for r in kept.collect()} == {1: ("before", "x", 3), 2: ("after", None, None), 3: ("", "z", 1), 4: ("clean", "z", 1)}
     assert remove_repeats(frame.limit(0)).count() == 0
+
+
+def test_halves_of_characters_join_into_no_letter(spark):
+    # what repeats begins with the last byte of a letter and ends with the first byte of another
+    shared = "".join(f"{i} made up " for i in range(30))
+    rows = [(1, f"begin ũ{shared}è stop"), (2, f"other é{shared}é end")]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["text"] for r in found] == ["begin  stop", "other  end"]
