@@ -9,7 +9,6 @@ lacks counts as far as possible.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +25,6 @@ UNKNOWN = "und"
 TO_LETTERS = np.full(256, 32, dtype=np.uint8)  # what isn't a letter becomes a space
 TO_LETTERS[97:123] = np.arange(97, 123)
 TO_LETTERS[128:] = np.arange(128, 256)
-A_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +108,7 @@ def predict_language(documents: DataFrame, profiles: dict[str, list[int]], text:
             best = np.argmin(far, axis=0)
             letters = np.add.reduceat(np.append(np.isin(TO_LETTERS[data], np.arange(97, 123)), False), offsets[:-1]) * (np.diff(offsets) > 0)
             for k in np.flatnonzero(n):
-                if letters[k] or A_LETTER.search(column[first_row + int(k)].as_py()):
+                if letters[k] or any(map(str.isalpha, column[first_row + int(k)].as_py())):
                     pred[first_row + k] = langs[best[k]]
                     score[first_row + k] = 1 - far[best[k], k] / (n[k] * size)
         return [pa.array(pred, pa.string()), pa.array(score)]

@@ -21,6 +21,12 @@ def test_text_is_cleaned():
     assert extract([page], article_model()) == [f"A & B\n{PROSE}Bold next <line>\nUnclosed one."]
 
 
+def test_formulas_stay():
+    formula = "<math><mrow><mi>a</mi><mo>=</mo><msup><mi>b</mi><mn>2</mn></msup></mrow><annotation>a=b^2</annotation></math>"
+    page = f"<body><nav><a href=/>Home</a></nav><article><h1>Title</h1><p>{PROSE}Here {formula} holds.</p></article></body>"
+    assert extract([page], article_model()) == [f"Title\n{PROSE}Here a=b2 holds."]
+
+
 def test_unclosed_elements_hide_no_text():
     article = f"<article><h1>Title</h1><p>{PROSE}</p>%s<p>{PROSE}</p></article>"
     whole = f"Title\n{PROSE.strip()}\n{PROSE.strip()}"

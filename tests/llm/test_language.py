@@ -18,9 +18,9 @@ def test_odd_texts(spark):
     learnt = spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de"), (None, "fr"), ("?", None)], "text string, lang string")
     profiles = learn_profiles(learnt)
     assert sorted(profiles) == ["de", "en"]
-    texts = [None, "", "12 + 7 = ??", "—…", "THE DOG", "und die", "日本", "the dog " * 200_000]
+    texts = [None, "", "12 + 7 = ??", "—…", "THE DOG", "und die", "日本", "the dog " * 200_000, "½ ² Ⅷ ①"]
     rows = predict_language(spark.createDataFrame([(i, t, 5) for i, t in enumerate(texts)], "doc_id long, text string, Score int"), profiles).collect()
     found = {r["doc_id"]: r["lang_pred"] for r in rows}
-    assert [found[i] for i in range(4)] == ["und"] * 4
+    assert [found[i] for i in (0, 1, 2, 3, 8)] == ["und"] * 5
     assert (found[4], found[5], found[7]) == ("en", "de", "en") and found[6] in ("de", "en")
     assert {r["lang_pred"] for r in predict_language(learnt, {}).collect()} == {"und"}
