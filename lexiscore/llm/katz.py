@@ -31,6 +31,7 @@ BLOCK_TOKENS = 2_000_000
 DISCOUNTED = 5  # counts up to this one are discounted
 BEGIN, END = np.uint64(1), np.uint64(2)  # stand for words before and after the text
 SMOOTHING = 0.1  # of the plain word model that scores are compared with
+SPEAKER = np.int64(1 << 62)  # added to a count for the one block that speaks for its key
 
 IN_WORD = np.ones(256, dtype=bool)
 IN_WORD[[32, *range(9, 14)]] = False
@@ -111,12 +112,12 @@ def _blocks(documents: DataFrame, text: str, doc_id: str, training: str, block_t
 
 
 def count_keys(table: pa.Table) -> pa.Table:
-    """Total count of every key asked for; the highest bit tells one of the askers to speak for the key."""
+    """Total count of every key asked for; ``SPEAKER`` is added for one of those that ask for the key."""
     distinct, first, which, edges = asked_keys(table)
     asked = np.concatenate([unpack(v.as_py()[0], np.uint32) for v in table.column("values")])
     counts = np.bincount(which, asked, len(distinct)).astype(np.int64)
-    found = np.minimum(counts, 2**31 - 1).astype(np.uint32)[which]
-    found[first] |= np.uint32(1 << 31)
+    found = counts[which]
+    found[first] += SPEAKER
     real = counts[distinct != BEGIN]
     often = np.bincount(np.minimum(real, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
     return answer_table(table, found, edges, [int(real.sum()), int((real > 0).sum()), *often.tolist()])
@@ -143,25 +144,26 @@ def discounted(counts: np.ndarray, ratios: np.ndarray) -> np.ndarray:
 
 
 class Known(NamedTuple):
-    """A block with its counts, and the probability of each of its words."""
+    """A block with its counts, the words and pairs it speaks for, and the probability of each of its words."""
 
     block: Block
     words: np.ndarray
     pairs: np.ndarray
-    speaks: np.ndarray
+    own_words: np.ndarray
+    own_pairs: np.ndarray
     chance: np.ndarray
 
 
 def _known(row: dict, totals: Totals) -> Known:
     block = Block(row)
-    words = (answers_to(row["answers"], "word", np.uint32) & np.uint32(2**31 - 1)).astype(np.int64)
-    pairs = answers_to(row["answers"], "pair", np.uint32)
-    speaks, pairs = pairs >> 31 > 0, (pairs & np.uint32(2**31 - 1)).astype(np.int64)
+    words, pairs = (answers_to(row["answers"], kind, np.int64) for kind in ("word", "pair"))
+    own_words, own_pairs = words >= SPEAKER, pairs >= SPEAKER
+    words, pairs = words & (SPEAKER - 1), pairs & (SPEAKER - 1)
     chance = discounted(words, totals.word_discounts) / max(1, totals.tokens)
     if totals.tokens and not _freed(totals):
         chance *= totals.tokens / (totals.tokens + 1)
     chance[words == 0] = totals.unknown
-    return Known(block, words, pairs, speaks, chance)
+    return Known(block, words, pairs, own_words, own_pairs, chance)
 
 
 def _freed(totals: Totals) -> bool:
@@ -169,17 +171,15 @@ def _freed(totals: Totals) -> bool:
 
 
 def weigh_keys(table: pa.Table) -> pa.Table:
-    """Back-off weight of every first word asked for, negative if one more count must go into its denominator."""
+    """What is free after each first word asked for, as a multiple of the probability of the words not seen there.
+
+    It is in occurrences of the first word.  Where no count was discounted, one
+    more occurrence is free, and the answer is negative.
+    """
     distinct, _, which, edges = asked_keys(table)
-    taken, chance, count = (np.concatenate([unpack(v.as_py()[i], np.float64) for v in table.column("values")]) for i in range(3))
-    taken, chance = np.bincount(which, taken, len(distinct)), np.bincount(which, chance, len(distinct))
-    seen = np.zeros(len(distinct))
-    seen[which] = count
-    with np.errstate(divide="ignore", invalid="ignore"):
-        whole = taken > seen - 1e-6  # no count was discounted, so nothing is free yet
-        left = np.where(whole, 1 / (seen + 1), 1 - taken / seen)
-        weight = np.where(seen > 0, left / np.maximum(1 - chance, 1e-300) * np.where(whole, -1, 1), 1.0)
-    return answer_table(table, weight[which], edges, [])
+    missing, chance = (np.bincount(which, np.concatenate([unpack(v.as_py()[i], np.float64) for v in table.column("values")]), len(distinct)) for i in range(2))
+    free = np.where(missing < 1e-6, -1, missing) / np.maximum(1 - chance, 1e-300)
+    return answer_table(table, free[which], edges, [])
 
 
 def score_texts(
@@ -211,8 +211,10 @@ def score_texts(
         yield from questions("word", row["block"], block.words, shards, words)
         yield from questions("pair", row["block"], block.keys, shards, pairs)
 
-    counted = map_rows(blocks, ask, QUESTION).groupBy("kind", "shard").applyInArrow(count_keys, ANSWER).checkpoint()
-    sums = counted.where("totals is not null").select("kind", F.posexplode("totals").alias("k", "n")).groupBy("kind", "k").agg(F.sum("n").alias("n")).collect()  # 14 rows
+    counted = map_rows(blocks, ask, QUESTION).groupBy("kind", "shard").applyInArrow(count_keys, ANSWER)
+    # dealt out like the blocks, the counts stay where they are in both joins below
+    counted = dealt_checkpoint(counted.groupBy("block").agg(F.collect_list(F.struct("kind", "shard", "found", "totals")).alias("answers")))
+    sums = counted.select(F.explode("answers").alias("a")).select("a.kind", F.posexplode("a.totals").alias("k", "n")).groupBy("kind", "k").agg(F.sum("n").alias("n")).collect()  # 14 rows
     found = {(r["kind"], r["k"]): r["n"] for r in sums}
     of = {name: [found.get((name, k), 0) for k in range(DISCOUNTED + 3)] for name in ("word", "pair")}
     tokens, words, *often = of["word"]
@@ -223,17 +225,19 @@ def score_texts(
     def ask_weights(row: dict) -> Iterator[dict]:
         known = _known(row, totals)
         block, n = known.block, len(known.words)
-        own = known.speaks & (known.pairs > 0)
+        own, seen = known.own_pairs & (known.pairs > 0), known.words > 0
         taken = np.bincount(block.left[own], discounted(known.pairs, totals.pair_discounts)[own], n)
         chance = np.bincount(block.left[own], known.chance[block.right[own]], n)
-        yield from questions("weight", row["block"], block.words, shards, taken, chance, known.words.astype(np.float64))
+        yield from questions("weight", row["block"], block.words[seen], shards, (known.words * known.own_words - taken)[seen], chance[seen])
 
-    weighed = map_rows(blocks.join(by_block(counted), "block"), ask_weights, QUESTION).groupBy("kind", "shard").applyInArrow(weigh_keys, ANSWER)
+    weighed = map_rows(blocks.join(counted, "block"), ask_weights, QUESTION).groupBy("kind", "shard").applyInArrow(weigh_keys, ANSWER)
 
     def score(row: dict) -> Iterator[dict]:
         known = _known(row, totals)
         block = known.block
-        weight = answers_to(row["answers"], "weight", np.float64)
+        weight = np.ones(len(known.words))
+        free, times = answers_to(row["weights"] or [], "weight", np.float64), known.words[known.words > 0]
+        weight[known.words > 0] = free / (times + (free < 0))
         before, pairs, count = block.before, known.pairs[block.pair], known.words[block.tokens]
         with np.errstate(divide="ignore"):
             seen = np.log10(discounted(pairs, totals.pair_discounts)) - np.log10(known.words + (weight < 0))[before]
@@ -244,5 +248,5 @@ def score_texts(
         for doc, n, n_known, base_score, own in zip(row["doc_ids"], block.lengths.tolist(), *sums, strict=True):
             yield {"doc_id": doc, "n_tokens": n, "n_known": n_known, "train_tokens": totals.tokens, "base_score": base_score, "score": own}
 
-    everything = by_block(counted.select("kind", "shard", "block", "found").union(weighed.select("kind", "shard", "block", "found")))
-    return map_rows(blocks.join(everything, "block"), score, out)
+    weights = by_block(weighed).withColumnRenamed("answers", "weights")
+    return map_rows(blocks.join(counted, "block").join(weights, "block", "left"), score, out)
