@@ -47,12 +47,17 @@ class Totals(NamedTuple):
     unknown: float  # probability left for all unknown words together
 
 
+def by_frequency(often: np.ndarray) -> np.ndarray:
+    """The places of a vocabulary's words, most frequent first; texts written in these ranks compress well."""
+    return np.argsort(-often.astype(np.int64), kind="stable")
+
+
 class Block:
     """Texts as places in their sorted vocabulary, and their distinct pairs sorted by key."""
 
     def __init__(self, row: dict) -> None:
         self.words = unpack(row["words"], np.uint64)
-        self.tokens = unpack(row["tokens"], np.uint32).astype(np.int64)
+        self.tokens = by_frequency(unpack(row["often"], np.uint32))[unpack(row["tokens"], np.uint32)]
         self.lengths = np.array(row["lengths"], dtype=np.int64)
         self.training = np.array(row["training"], dtype=bool)
         first = np.cumsum(self.lengths) - self.lengths
@@ -85,10 +90,13 @@ def _blocks(documents: DataFrame, text: str, doc_id: str, training: str, block_t
         def full() -> pa.RecordBatch:
             hashes = np.concatenate([h for h, _ in held])
             words, tokens = np.unique(np.append(hashes, BEGIN), return_inverse=True)
+            often = np.bincount(tokens[:-1], minlength=len(words)).astype(np.uint32)
+            rank = np.empty(len(words), dtype=np.uint32)
+            rank[by_frequency(often)] = np.arange(len(words), dtype=np.uint32)
             lengths = np.concatenate([n for _, n in held])
-            row = [[number], [pa.concat_arrays(ids).to_pylist()], [np.concatenate(flags)], [lengths], [pack(words)], [pack(tokens[:-1].astype(np.uint32))]]
-            types = [pa.int64(), pa.list_(ids[0].type), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
-            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(row, types, strict=True)], names=["block", "doc_ids", "training", "lengths", "words", "tokens"])
+            row = [[number], [pa.concat_arrays(ids).to_pylist()], [np.concatenate(flags)], [lengths], [pack(words)], [pack(often)], [pack(rank[tokens[:-1]])]]
+            types = [pa.int64(), pa.list_(ids[0].type), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
+            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(row, types, strict=True)], names=["block", "doc_ids", "training", "lengths", "words", "often", "tokens"])
 
         for batch in batches:
             for first_row, end_row, data, offsets in text_chunks(batch.column(2)):
@@ -108,7 +116,7 @@ def _blocks(documents: DataFrame, text: str, doc_id: str, training: str, block_t
             yield full()
 
     rows = documents.select(F.col(doc_id).alias("id"), F.coalesce(F.expr(training), F.lit(False)).alias("training"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, f"block long, doc_ids array<{kind}>, training array<boolean>, lengths array<long>, words binary, tokens binary")
+    return rows.mapInArrow(run, f"block long, doc_ids array<{kind}>, training array<boolean>, lengths array<long>, words binary, often binary, tokens binary")
 
 
 def count_keys(table: pa.Table) -> pa.Table:
