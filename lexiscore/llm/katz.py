@@ -182,12 +182,14 @@ def weigh_keys(table: pa.Table) -> pa.Table:
     """What is free after each first word asked for, as a multiple of the probability of the words not seen there.
 
     It is in occurrences of the first word.  Where no count was discounted, one
-    more occurrence is free, and the answer is negative.
+    more occurrence is free, and the answer is negative.  Those who have seen all
+    pairs of their texts only need its sign, and get 1 or -1.
     """
     distinct, _, which, edges = asked_keys(table)
     missing, chance = (np.bincount(which, np.concatenate([unpack(v.as_py()[i], np.float64) for v in table.column("values")]), len(distinct)) for i in range(2))
     free = np.where(missing < 1e-6, -1, missing) / np.maximum(1 - chance, 1e-300)
-    return answer_table(table, free[which], edges, [])
+    needed = np.concatenate([unpack(v.as_py()[2], np.uint8) for v in table.column("values")])
+    return answer_table(table, np.where(needed, free[which], np.sign(free)[which]), edges, [])
 
 
 def score_texts(
@@ -236,7 +238,8 @@ def score_texts(
         own, seen = known.own_pairs & (known.pairs > 0), known.words > 0
         taken = np.bincount(block.left[own], discounted(known.pairs, totals.pair_discounts)[own], n)
         chance = np.bincount(block.left[own], known.chance[block.right[own]], n)
-        yield from questions("weight", row["block"], block.words[seen], shards, (known.words * known.own_words - taken)[seen], chance[seen])
+        needed = (np.bincount(block.left[known.pairs == 0], minlength=n) > 0).astype(np.uint8)
+        yield from questions("weight", row["block"], block.words[seen], shards, (known.words * known.own_words - taken)[seen], chance[seen], needed[seen])
 
     weighed = map_rows(blocks.join(counted, "block"), ask_weights, QUESTION).groupBy("kind", "shard").applyInArrow(weigh_keys, ANSWER)
 
