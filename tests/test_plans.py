@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -71,3 +72,12 @@ def test_archive_is_shuffled_once_when_nothing_is_small(spark, sf_small):
     ]
     assert len(archive_exchanges) == 1, final
     assert "ReusedExchange" in final
+
+
+# No task may remember every pair of a request and a post that share a word.
+UNGROUPED = [search.search_posts]
+
+
+@pytest.mark.parametrize("query", UNGROUPED, ids=[q.__name__ for q in UNGROUPED])
+def test_searches_do_not_group_partial_matches(spark, sf_small, query):
+    assert not re.search(r"keys=\[request_id#\d+L, post_id", _plan(query(spark, sf_small)))
