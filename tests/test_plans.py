@@ -75,7 +75,7 @@ def test_archive_is_shuffled_once_when_nothing_is_small(spark, sf_small):
 
 
 # No task may remember every pair of a request and a post that share a word.
-UNGROUPED = [search.search_posts]
+UNGROUPED = [search.search_posts, search.request_result_counts]
 
 
 @pytest.mark.parametrize("query", UNGROUPED, ids=[q.__name__ for q in UNGROUPED])
