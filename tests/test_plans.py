@@ -9,6 +9,7 @@ import re
 import pytest
 
 from lexiscore.plans import archive, history, scoring, search, vocabulary
+from lexiscore.sources.tables import Tables
 
 HOT = [
     scoring.post_sentiment,
@@ -81,3 +82,7 @@ UNGROUPED = [search.search_posts, search.request_result_counts]
 @pytest.mark.parametrize("query", UNGROUPED, ids=[q.__name__ for q in UNGROUPED])
 def test_searches_do_not_group_partial_matches(spark, sf_small, query):
     assert not re.search(r"keys=\[request_id#\d+L, post_id", _plan(query(spark, sf_small)))
+
+
+def test_collecting_does_not_group_partial_matches(spark, sf_small):
+    assert not re.search(r"keys=\[request_id#\d+L, post_id", _plan(search.collected_rows(Tables(spark, sf_small))))
