@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
+import re
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 import golden
 from lexiscore.functions.text import UNSAFE_CHARS, sanitize_text
 from lexiscore.operators import dictionary, posts, scoring
+from lexiscore.plans import vocabulary
+from lexiscore.sources.tables import ARCHIVE_SCHEMA
 
 VOCAB = ["bella", "belle", "brutta", "vinto", "perso", "partita", "felicità", "noiosa", "lenta", "stanca", "bravi", "brutto", "ciao", "serata", "e", "non"]
 
@@ -108,3 +112,14 @@ def test_random_texts_score_like_their_distinct_words(spark, dictionaries):
     got = _scores(spark, texts, weights)
     assert got.keys() == expected.keys()
     assert all(got[k] == pytest.approx(v, abs=1e-12) for k, v in expected.items())
+
+
+def test_word_counts_equal_a_plain_count(spark, tmp_path):
+    at = dt.datetime(2026, 3, 1)
+    texts = ["bella bella ciao", "ciao e ciao", "bella", None, "e"]
+    rows = [(i, at, at, "a", "it", 1, "u", text, None, None) for i, text in enumerate(texts)] + [(0, at, at, "b", "it", 1, "u", texts[0], None, None)]
+    spark.createDataFrame(rows, ARCHIVE_SCHEMA).write.parquet(f"{tmp_path}/post_archive.parquet")
+    spark.createDataFrame([("e",), ("e",)], "term string").write.parquet(f"{tmp_path}/stop_terms.parquet")
+    top = vocabulary.token_frequency_top(spark, str(tmp_path))
+    assert [tuple(r) for r in top.collect()] == [(1, "bella", 2, 3), (2, "ciao", 2, 3)]
+    assert not re.search(r"keys=\[post_id#\d+L, token", top._jdf.queryExecution().executedPlan().toString())  # a task's memory would grow with the posts
