@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from lexiscore.llm.nearest import nearest_neighbours
+from lexiscore.llm.nearest import nearest_in_sample, nearest_neighbours, search_block
 
 SCHEMA = "vec_id long, embedding array<float>, score int"
 
@@ -41,3 +41,16 @@ def test_few_vectors(spark):
     found = nearest_neighbours(spark.createDataFrame(rows, SCHEMA), "vec_id = 0").orderBy("rank").collect()
     assert [(r["vec_id"], r["rank"]) for r in found] == [(2, 1), (1, 2)] and found[0]["score"] == 1.0
     assert nearest_neighbours(spark.createDataFrame(rows, SCHEMA).limit(0), "vec_id = 0").count() == 0
+
+
+def test_vectors_beyond_known_neighbours_are_left_out():
+    vectors = np.random.default_rng(3).normal(size=(3000, 32))
+    rotation, queries = np.linalg.qr(np.random.default_rng(4).normal(size=(32, 32)))[0], vectors[:50]
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    place, score = nearest_in_sample(unit[:50], unit[:1000], 4)
+    assert all(set(p) == set(np.argsort(-unit[:1000] @ q)[:4]) for p, q in zip(place, unit[:50], strict=True))
+    found = search_block(vectors[1000:], queries, 4, rotation, 2 - 2 * score.min(axis=1))
+    assert all((cosines > least - 1e-4).all() for (_, cosines), least in zip(found, score.min(axis=1), strict=True))
+    nearest = [set(np.argsort(-unit[1000:] @ q)[:4]) for q in unit[:50]]
+    near = [{i for i in best if unit[1000 + i] @ q > least} for best, q, least in zip(nearest, unit[:50], score.min(axis=1), strict=True)]
+    assert sum(len(a & set(at)) for a, (at, _) in zip(near, found, strict=True)) >= 0.95 * sum(map(len, near))
