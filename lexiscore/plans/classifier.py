@@ -15,7 +15,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,11 +70,23 @@ def train(labels: DataFrame, words: DataFrame, model_dir: str) -> None:
     Pipeline(stages=[features, model]).fit(learning).save(f"{model_dir}/model")
 
 
+def with_all_weights(model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """The same model with its weights in a full matrix.
+
+    Spark keeps them as sparse rows, and goes through all weights of a class for
+    each text.  In a full matrix it looks up only those of the text's lemmas.
+    """
+    own = model._java_obj
+    kind = SparkSession.active()._jvm.org.apache.spark.ml.classification.LogisticRegressionModel
+    return LogisticRegressionModel(kind(own.uid(), own.coefficientMatrix().toDense(), own.interceptVector(), own.numClasses(), True))
+
+
 def classify(texts: DataFrame, model_dir: str) -> DataFrame:
     """``text`` and ``predicted`` class of every distinct non-null text, with a saved model."""
     words = texts.sparkSession.read.parquet(f"{model_dir}/words")
     sets = with_lemmas(scoring.keyed_texts(texts), words)
-    found = PipelineModel.load(f"{model_dir}/model").transform(sets)
+    features, model = PipelineModel.load(f"{model_dir}/model").stages
+    found = with_all_weights(model).transform(features.transform(sets))
     return found.select("text", F.element_at(F.array(*map(F.lit, CLASSES)), F.col("prediction").cast("int") + 1).alias("predicted"))
 
 

@@ -1,6 +1,9 @@
 """The learnt classifier: better than the lexicon on unseen labels, and the same after reloading."""
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import DenseMatrix
 
 from lexiscore.plans import classifier
 from lexiscore.sources.tables import READER_SCHEMA
@@ -31,3 +34,12 @@ def test_odd_texts_get_one_class_and_held_out_labels_are_unseen(spark, tmp_path)
     assert set(classes.values()) <= set(classifier.CLASSES)
     with pytest.raises(ValueError):
         classifier.train(labels.limit(0), words, str(tmp_path / "none"))
+
+
+def test_a_text_needs_only_the_weights_of_its_lemmas(spark):
+    rows = [(0.0, ["a", "b"]), (1.0, ["c"]), (2.0, ["d", "e"])] * 5
+    sets = HashingTF(inputCol="lemmas", outputCol="features", binary=True).transform(spark.createDataFrame(rows, "label double, lemmas array<string>"))
+    sparse = LogisticRegression(regParam=0.01, family="multinomial").fit(sets)
+    full = classifier.with_all_weights(sparse)
+    assert isinstance(full.coefficientMatrix, DenseMatrix) and (full.coefficientMatrix.toArray() == sparse.coefficientMatrix.toArray()).all()
+    assert full.transform(sets).select("prediction").collect() == sparse.transform(sets).select("prediction").collect()
