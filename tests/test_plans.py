@@ -36,6 +36,13 @@ def test_no_python_no_cartesian(spark, sf_small, query):
         assert bad not in plan, bad
 
 
+def test_no_task_sorts_its_part_of_the_archive(spark, sf_small):
+    for query in (search.request_result_counts, scoring.post_sentiment):
+        plan = _plan(query(spark, sf_small))
+        reading = plan[plan.rindex("hashpartitioning(post_id") :].split("BroadcastExchange")[0]
+        assert "Sort" not in reading
+
+
 def test_weights_are_broadcast_and_posts_shuffled_once(spark, sf_small):
     plan = _plan(scoring.post_sentiment(spark, sf_small))
     assert "BroadcastHashJoin" in plan
