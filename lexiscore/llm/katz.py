@@ -32,6 +32,7 @@ DISCOUNTED = 5  # counts up to this one are discounted
 BEGIN, END = np.uint64(1), np.uint64(2)  # stand for words before and after the text
 SMOOTHING = 0.1  # of the plain word model that scores are compared with
 SPEAKER = np.int64(1 << 62)  # added to a count for the one block that speaks for its key
+ALONE = np.int64(1 << 61)  # added to the count of a word that no other block has
 
 IN_WORD = np.ones(256, dtype=bool)
 IN_WORD[[32, *range(9, 14)]] = False
@@ -120,12 +121,14 @@ def _blocks(documents: DataFrame, text: str, doc_id: str, training: str, block_t
 
 
 def count_keys(table: pa.Table) -> pa.Table:
-    """Total count of every key asked for; ``SPEAKER`` is added for one of those that ask for the key."""
+    """Total count of every key asked for; ``SPEAKER`` is added for one of those that ask for the key, ``ALONE`` for the only one that asks for a word."""
     distinct, first, which, edges = asked_keys(table)
     asked = np.concatenate([unpack(v.as_py()[0], np.uint32) for v in table.column("values")])
     counts = np.bincount(which, asked, len(distinct)).astype(np.int64)
     found = counts[which]
     found[first] += SPEAKER
+    if table.column("kind")[0].as_py() == "word":
+        found[(np.bincount(which) == 1)[which]] += ALONE
     real = counts[distinct != BEGIN]
     often = np.bincount(np.minimum(real, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
     return answer_table(table, found, edges, [int(real.sum()), int((real > 0).sum()), *often.tolist()])
@@ -159,6 +162,7 @@ class Known(NamedTuple):
     pairs: np.ndarray
     own_words: np.ndarray
     own_pairs: np.ndarray
+    alone: np.ndarray
     chance: np.ndarray
 
 
@@ -166,18 +170,49 @@ def _known(row: dict, totals: Totals) -> Known:
     block = Block(row)
     words, pairs = (answers_to(row["answers"], kind, np.int64) for kind in ("word", "pair"))
     own_words, own_pairs = words >= SPEAKER, pairs >= SPEAKER
-    words, pairs = words & (SPEAKER - 1), pairs & (SPEAKER - 1)
+    alone = words & ALONE > 0
+    words, pairs = words & (ALONE - 1), pairs & (ALONE - 1)
     chance = discounted(words, totals.word_discounts) / max(1, totals.tokens)
     if totals.tokens and not _freed(totals):
         chance *= totals.tokens / (totals.tokens + 1)
     chance[words == 0] = totals.unknown
-    return Known(block, words, pairs, own_words, own_pairs, chance)
+    return Known(block, words, pairs, own_words, own_pairs, alone, chance)
 
 
 def _freed(totals: Totals) -> bool:
     return totals.unknown != 1 / (totals.tokens + 1)
 
 
+def free_after(missing: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """What is free after first words, from the occurrences left there and the probability of the words seen there."""
+    return np.where(missing < 1e-6, -1, missing) / np.maximum(1 - chance, 1e-300)
+
+
+class Share(NamedTuple):
+    """What a block knows of the occurrences left after each of its words and of the probability of the words seen there.
+
+    ``unseen`` tells after which words it has a pair that training lacks, and
+    ``ask`` which words it must ask about: not those that no other block has, nor
+    those of which it knows nothing new and needs only a sign that it can tell.
+    """
+
+    missing: np.ndarray
+    chance: np.ndarray
+    unseen: np.ndarray
+    ask: np.ndarray
+
+
+def _share(known: Known, totals: Totals) -> Share:
+    left, n = known.block.left, len(known.words)
+    own, counts = known.own_pairs & (known.pairs > 0), discounted(known.pairs, totals.pair_discounts)
+    taken = np.bincount(left[own], counts[own], n)
+    chance = np.bincount(left[own], known.chance[known.block.right[own]], n)
+    unseen = np.bincount(left[known.pairs == 0], minlength=n) > 0
+    surely_free = np.bincount(left, known.pairs - counts, n) > 1e-3
+    silent = ~known.own_words & (np.bincount(left[own], minlength=n) == 0) & ~unseen & surely_free
+    return Share(known.words * known.own_words - taken, chance, unseen, (known.words > 0) & ~known.alone & ~silent)
+
+
 def weigh_keys(table: pa.Table) -> pa.Table:
     """What is free after each first word asked for, as a multiple of the probability of the words not seen there.
 
@@ -187,7 +222,7 @@ def weigh_keys(table: pa.Table) -> pa.Table:
     """
     distinct, _, which, edges = asked_keys(table)
     missing, chance = (np.bincount(which, np.concatenate([unpack(v.as_py()[i], np.float64) for v in table.column("values")]), len(distinct)) for i in range(2))
-    free = np.where(missing < 1e-6, -1, missing) / np.maximum(1 - chance, 1e-300)
+    free = free_after(missing, chance)
     needed = np.concatenate([unpack(v.as_py()[2], np.uint8) for v in table.column("values")])
     return answer_table(table, np.where(needed, free[which], np.sign(free)[which]), edges, [])
 
@@ -234,21 +269,18 @@ def score_texts(
 
     def ask_weights(row: dict) -> Iterator[dict]:
         known = _known(row, totals)
-        block, n = known.block, len(known.words)
-        own, seen = known.own_pairs & (known.pairs > 0), known.words > 0
-        taken = np.bincount(block.left[own], discounted(known.pairs, totals.pair_discounts)[own], n)
-        chance = np.bincount(block.left[own], known.chance[block.right[own]], n)
-        needed = (np.bincount(block.left[known.pairs == 0], minlength=n) > 0).astype(np.uint8)
-        yield from questions("weight", row["block"], block.words[seen], shards, (known.words * known.own_words - taken)[seen], chance[seen], needed[seen])
+        missing, chance, unseen, ask = _share(known, totals)
+        yield from questions("weight", row["block"], known.block.words[ask], shards, missing[ask], chance[ask], unseen[ask].astype(np.uint8))
 
     weighed = map_rows(blocks.join(counted, "block"), ask_weights, QUESTION).groupBy("kind", "shard").applyInArrow(weigh_keys, ANSWER)
 
     def score(row: dict) -> Iterator[dict]:
         known = _known(row, totals)
         block = known.block
-        weight = np.ones(len(known.words))
-        free, times = answers_to(row["weights"] or [], "weight", np.float64), known.words[known.words > 0]
-        weight[known.words > 0] = free / (times + (free < 0))
+        share = _share(known, totals)
+        free = np.where(known.alone, free_after(share.missing, share.chance), 1.0)
+        free[share.ask] = answers_to(row["weights"] or [], "weight", np.float64)
+        weight = np.where(known.words > 0, free / np.maximum(known.words + (free < 0), 1), 1.0)
         before, pairs, count = block.before, known.pairs[block.pair], known.words[block.tokens]
         with np.errstate(divide="ignore"):
             seen = np.log10(discounted(pairs, totals.pair_discounts)) - np.log10(known.words + (weight < 0))[before]

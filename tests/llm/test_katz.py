@@ -4,10 +4,14 @@ import math
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from lexiscore.llm.katz import discounts, score_texts
+from lexiscore.llm.exchange import questions, unpack
+from lexiscore.llm.katz import ALONE, Known, Totals, _share, count_keys, discounts, score_texts
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -67,3 +71,16 @@ def test_empty_tables(spark):
     rows = spark.createDataFrame([(1, "some words", False)], "doc_id long, text string, training boolean")
     assert score_texts(rows, "training").first()["score"] == 0
     assert score_texts(rows.limit(0), "training").count() == 0
+
+
+def test_blocks_ask_only_about_words_that_others_have():
+    asked = [q for block, words in ((1, [5, 7]), (2, [7])) for q in questions("word", block, np.array(words, np.uint64), 1, np.ones(len(words), np.uint32))]
+    found = [unpack(x.as_py(), np.int64) for x in count_keys(pa.Table.from_pylist(asked)).column("found")]
+    assert [(x & ALONE > 0).tolist() for x in found] == [[True, False], [False]]
+
+    totals = Totals(9, 3, np.full(6, 0.5), np.full(6, 0.5), 0.1)
+    pairs = SimpleNamespace(left=np.array([0, 1, 2]), right=np.array([1, 2, 0]))
+    yes, no = np.ones(3, bool), np.zeros(3, bool)
+    known = Known(pairs, np.array([1, 2, 2]), np.array([1, 2, 0]), no, no, np.array([True, False, False]), np.full(3, 0.2))
+    assert _share(known, totals).ask.tolist() == [False, False, True]  # alone, nothing new, a pair that training lacks
+    assert _share(known._replace(own_words=yes), totals).ask.tolist() == [False, True, True]
