@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lexiscore.functions.text import search_words
 from lexiscore.operators import posts
-from lexiscore.plans.incremental import BATCH_SPAN_DAYS, batch_marks, batch_rows
+from lexiscore.plans.incremental import BATCH_SPAN_DAYS, batch_marks, rows_by_batch
 from lexiscore.plans.search import matching_posts, request_words
 from lexiscore.session import checked_broadcast, scratch_path
 from lexiscore.sources import versions
@@ -79,8 +79,8 @@ def grow_index(spark: SparkSession, archive: DataFrame, index_dir: str, parts: i
     done = {day: batch for day, batch in old.items() if day < min(changed)}
     todo = sorted(day for day in marks if day >= min(changed))
     replaced = max([day for day in old if day not in done], default="")
-    for day in todo:
-        rows = batch_rows(archive, dt.date.fromisoformat(day), state["span_days"])
+    for start, rows in rows_by_batch(archive, {dt.date.fromisoformat(day): marks[day] for day in todo}, state["span_days"]).items():
+        day = start.isoformat()
         done[day] = add_batch(spark, rows, list(done.values()), index_dir, state["parts"]) | {"mark": marks[day]}
         if day >= replaced:
             versions.publish(spark, index_dir, state | {"batches": done})
