@@ -93,3 +93,7 @@ def test_searches_do_not_group_partial_matches(spark, sf_small, query):
 
 def test_collecting_does_not_group_partial_matches(spark, sf_small):
     assert not re.search(r"keys=\[request_id#\d+L, post_id", _plan(search.collected_rows(Tables(spark, sf_small))))
+
+
+def test_search_splits_each_text_once(spark, sf_small):
+    assert _plan(search.search_posts(spark, sf_small)).count("regexp_extract_all(lower(_p#") == 1
