stream_hourly_sentiment_windows: work out each batch's new posts once

Symptom: stream_hourly_sentiment_windows read 9,071,817 rows and shuffled 693 MB for an archive of 754,372 rows.
Evidence: In every batch the new posts were worked out again for each table that is written, so the ids of earlier batches were read twice; the word weights were built again from the dictionaries, and columns that scoring never uses were sorted and shuffled.
Fix: The new posts of a batch are kept while both tables are written and are scored in one pass, the weights are computed before the first batch, and the streams that judge posts by text read only the columns they need.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2313 -> 1763 s, shuffle 7.05 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 12.53 -> 12.41 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 7569 -> 5557 s, shuffle 42.79 -> 35.71 GB, spill 0.00 -> 0.00 GB, read 72.52 -> 74.03 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2126 -> 1757 s, shuffle 7.05 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 12.52 -> 12.41 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -17,6 +17,11 @@ from lexiscore.functions.text import clean_text, sanitize_text, text_tokens
 from lexiscore.session import checked_broadcast
 
 
+def has_text() -> Column:
+    """True for an archive row that has a post text; cheaper than to make the text and look."""
+    return F.coalesce(F.col("retweeted_status.full_text"), F.col("full_text")).isNotNull()
+
+
 def post_text(archive_row_text: Column | None = None) -> Column:
     """The post text of an archive row: the repost's original text if present, else its own."""
     raw = F.coalesce(F.col("retweeted_status.full_text"), F.col("full_text"))
