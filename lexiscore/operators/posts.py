request_result_counts: look for a text before making it

Symptom: request_result_counts still spent about half of its CPU on reading the archive, and had grown faster than its tables: 38 to 235 CPU s when archive and requests grew fourfold, before texts were split only once.
Evidence: The plan dropped posts without text by making every post text in the filter, and then made it again for the rows that stayed.
Fix: Distinct posts are now filtered on the stored text, so each post text is made once; every query over distinct posts gains from it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 799 -> 317 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 42 -> 11 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 20328 -> 2543 s, shuffle 6.36 -> 6.36 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 4.58 GB, longest task 235 -> 27 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 968 -> 274 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 48 -> 9 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -50,9 +50,10 @@ def distinct_posts(archive: DataFrame, *columns: str, with_null_text: bool = Fal
     later per-post aggregations reuse.
     """
     first = F.struct(F.col("text").isNull(), F.col("collected_at").alias("_at"), F.col("channel").alias("_by"), "text", *columns)
-    rows = archive.where(F.col("post_id").isNotNull()).select("post_id", "collected_at", "channel", post_text().alias("text"), *columns)
+    rows = archive.where(F.col("post_id").isNotNull())
     if not with_null_text:
-        rows = rows.where(F.col("text").isNotNull())
+        rows = rows.where(has_text())
+    rows = rows.select("post_id", "collected_at", "channel", post_text().alias("text"), *columns)
     return rows.repartition("post_id").groupBy("post_id").agg(F.min(first).alias("_p")).select("post_id", "_p.text", *[f"_p.{c}" for c in columns])
 
 

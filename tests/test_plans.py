@@ -97,3 +97,9 @@ def test_collecting_does_not_group_partial_matches(spark, sf_small):
 
 def test_search_splits_each_text_once(spark, sf_small):
     assert _plan(search.search_posts(spark, sf_small)).count("regexp_extract_all(lower(_p#") == 1
+
+
+def test_posts_without_text_are_dropped_before_texts_are_made(spark, sf_small):
+    """The text of a post is costly to make, so no filter may make it just to see whether there is one."""
+    for query in (search.request_result_counts, scoring.post_sentiment):
+        assert not re.search(r"Filter [^\[]*translate\(", _plan(query(spark, sf_small)))
